@@ -20,12 +20,13 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        # Integer columns with nulls come back as floats; compare whole numbers as integers.
+        return int(v) if v.is_integer() else round(v, 6)
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return None

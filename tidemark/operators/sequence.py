@@ -186,3 +186,43 @@ def max_before(
     carry = per_bucket.select(*keys, _B, F.max("_bmax").over(wb).alias("_carry"))
     joined = rows.join(carry, on=[*keys, _B], how="left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", _B)
+
+
+def runs(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    is_member: Column,
+    gap: str | int,
+    ts: str = "ts",
+    seq: str = "seq",
+    out: str = "run_start",
+    bucket: str | int | None = None,
+) -> DataFrame:
+    """Label maximal runs of consecutive member rows, each less than ``gap`` after the one before.
+
+    Adds ``out``, the ``struct(ts, seq)`` of the run's first row, to member
+    rows (null on other rows). Any non-member row, or a gap of ``gap`` or more,
+    ends a run. Within a bucket a row takes the latest run start at or before
+    it; a run that began in an earlier bucket is carried over through the
+    per-bucket latest starts.
+    """
+    keys = _cols(keys)
+    gap_us = int(seconds(gap) * MICROS)
+    width = bucket_micros(seconds(gap), bucket)
+    rows = df.withColumn("_member", F.coalesce(is_member, F.lit(False)))
+    rows = previous_row(rows, keys, ["_member"], gap, ts, seq, "_prev", bucket)
+    cont = (
+        F.col("_member")
+        & F.coalesce(F.col("_prev._member"), F.lit(False))
+        & (micros_of(ts) - micros_of(F.col("_prev")[ts]) < F.lit(gap_us))
+    )
+    start = F.when(F.col("_member") & ~cont, F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq")))
+    rows = with_bucket(rows.withColumn("_start", start), ts, width)
+    w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(seq)).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_in_bucket", F.last("_start", ignorenulls=True).over(w))
+    latest = rows.groupBy(*keys, _B).agg(F.max("_start").alias("_latest"))
+    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = latest.select(*keys, _B, F.last("_latest", ignorenulls=True).over(wb).alias("_carry"))
+    joined = rows.join(carry, on=[*keys, _B], how="left")
+    label = F.when(F.col("_member"), F.coalesce("_in_bucket", "_carry"))
+    return joined.withColumn(out, label).drop("_member", "_prev", "_start", "_in_bucket", "_carry", _B)
