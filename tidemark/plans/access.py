@@ -29,8 +29,7 @@ LINE_BUCKET = 1_000_000
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every log row with its parse: key, line, typed fields and ``reason``."""
-    p = parse_access("line").alias("p")
-    return lines.select("log_file", "line_no", "line", p).select("log_file", "line_no", "line", "p.*")
+    return lines.select("log_file", "line_no", "line", *parse_access("line"))
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:

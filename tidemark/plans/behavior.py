@@ -34,10 +34,7 @@ OFFSET_BUCKET = 1_000_000
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
     """Every feed row with its parse: key, arrival, line, typed fields and ``reason``."""
-    p = parse_behavior("line").alias("p")
-    return feed.select("feed_part", "log_offset", "arrived", "line", p).select(
-        "feed_part", "log_offset", "arrived", "line", "p.*"
-    )
+    return feed.select("feed_part", "log_offset", "arrived", "line", *parse_behavior("line"))
 
 
 def dedupe_records(df: DataFrame) -> DataFrame:
