@@ -57,3 +57,28 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers (once per session).
+
+    Python-side operators (the streaming state functions) run in worker
+    processes; when the package is not installed on the executors, a zip of it
+    is added to the session's Python path from the shared scratch folder.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidemark_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_run_dir(spark, "pyfiles").replace("file:", "")
+    archive = os.path.join(target, "tidemark.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._tidemark_shipped = True
