@@ -40,36 +40,32 @@ def merge_by_key(rows: DataFrame, table: str, key: Sequence[str], partition_by:
     """Append the ``rows`` whose ``key`` is not yet in ``table``; return how many were appended.
 
     ``rows`` must hold one row per key. The new rows are written once to a
-    staging folder first, so the table read by the anti join is not the one
-    being written.
+    fresh staging folder first, so the table read by the anti join is not the
+    one being written, and the count comes from the staged files.
     """
     spark = rows.sparkSession
+    schema = rows.schema
     new = rows
     if _exists(spark, table):
-        existing = spark.read.parquet(table).select(*key)
-        new = rows.join(existing, list(key), "left_anti")
-    new = new.select(*rows.columns)
+        existing = spark.read.schema(schema).parquet(table).select(*key)
+        new = rows.join(existing, list(key), "left_anti").select(*rows.columns)
     staged = f"{table.rstrip('/')}_staging-{uuid.uuid4().hex}"
-    writer = new.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(staged)
-    added = spark.read.parquet(staged)
+    new.write.parquet(staged)
+    added = spark.read.schema(schema).parquet(staged)
     count = added.count()
-    if count:
-        out = added.select(*rows.columns).write.mode("append")
-        if partition_by:
-            out = out.partitionBy(partition_by)
-        out.parquet(table)
-    elif not _exists(spark, table):
-        empty = added.select(*rows.columns).limit(0).write.mode("append")
-        if partition_by:
-            empty = empty.partitionBy(partition_by)
-        empty.parquet(table)
+    out = added.write.mode("append")
+    if partition_by:
+        out = out.partitionBy(partition_by)
+    out.parquet(table)
     _remove_own(spark, staged)
     return count
 
 
+def read_landed(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
+    """A landed table with the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(table).select(*like.columns)
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     jvm = spark.sparkContext._jvm
