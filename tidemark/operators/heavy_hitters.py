@@ -2,7 +2,8 @@
 
 Exact sliding top-N must fan every distinct (pane, key) pair out to all the
 windows that hold it. Here each pane only forwards keys whose pane count
-exceeds ``t = floor(eps * pane_total)`` (plus the pane's busiest key), so at
+exceeds ``t = floor(eps * pane_total)`` (plus the pane's busiest key, so every
+window with requests ranks at least one key), so at
 most ``1 / eps`` keys per pane reach the fan-out, however many distinct keys
 the traffic has. A key dropped in a pane had at most ``t`` rows there, so
 adding ``t`` for every pane where it was dropped gives an estimate with
@@ -15,11 +16,11 @@ error is ranked above all others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import seconds
-from tidemark.operators.windows import pane_index, sum_panes_to_windows, top_n
+from tidemark.functions.time import MICROS, seconds
+from tidemark.operators.windows import pane_index, top_n
 
 
 def approx_sliding_top_n(
@@ -32,7 +33,14 @@ def approx_sliding_top_n(
     eps: float = 0.001,
     cnt: str = "cnt_est",
 ) -> DataFrame:
-    """``window_end, rank, key, cnt`` for the estimated top ``n`` keys of each sliding window."""
+    """``window_end, rank, key, cnt`` for the estimated top ``n`` keys of each sliding window.
+
+    One linear pass: pane counts (map-side combined), per-pane totals and
+    busiest key from a window over the pane, pruning, one fan-out of the kept
+    pane counts together with one slack row per pane (null key), and per
+    window the slack total added to each key's sum before ranking. No branch
+    of the plan reads the input twice.
+    """
     size_s, slide_s = seconds(size), seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
@@ -42,21 +50,30 @@ def approx_sliding_top_n(
         .groupBy(pane_index(ts, slide_s).alias("_pane"), key)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    totals = panes.groupBy("_pane").agg(
-        F.floor(F.sum("_c") * F.lit(eps)).cast("long").alias("_t"),
-        F.max_by(key, F.struct(F.col("_c"), -F.hash(key))).alias("_top"),
+    by_pane = Window.partitionBy("_pane")
+    busiest = by_pane.orderBy(F.col("_c").desc(), F.col(key).asc())
+    panes = panes.withColumn("_t", F.floor(F.sum("_c").over(by_pane) * F.lit(eps)).cast("long")).withColumn(
+        "_r", F.row_number().over(busiest)
+    )
+    kept_value = F.struct(F.col(key).alias("k"), (F.col("_c") - F.col("_t")).alias("v"))
+    slack_value = F.struct(F.lit(None).cast(df.schema[key].dataType).alias("k"), F.col("_t").alias("v"))
+    contributions = F.when(F.col("_r") == 1, F.array(kept_value, slack_value)).otherwise(F.array(kept_value))
+    kept = panes.where((F.col("_c") > F.col("_t")) | (F.col("_r") == 1)).select(
+        "_pane", F.explode(contributions).alias("_x")
     )
-    kept = (
-        panes.join(totals, "_pane")
-        .where((F.col("_c") > F.col("_t")) | (F.col(key) == F.col("_top")))
-        .select("_pane", key, (F.col("_c") - F.col("_t")).alias("_excess"))
+    ends = F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per)).alias("_end")
+    summed = (
+        kept.select(ends, F.col("_x.k").alias(key), F.col("_x.v").alias("_v"))
+        .groupBy("_end", key)
+        .agg(F.sum("_v").alias("_s"))
     )
-    excess = sum_panes_to_windows(kept, [key], "_excess", per, slide_s, "_excess_sum")
-    slack = sum_panes_to_windows(totals.select("_pane", "_t"), [], "_t", per, slide_s, "_slack")
-    estimates = excess.join(slack, "window_end").select(
-        "window_end", key, (F.col("_excess_sum") + F.col("_slack")).cast("long").alias(cnt)
+    by_window = Window.partitionBy("_end")
+    estimates = summed.withColumn("_slack", F.max(F.when(F.col(key).isNull(), F.col("_s"))).over(by_window))
+    estimates = estimates.where(F.col(key).isNotNull()).select(
+        F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias("window_end"),
+        key,
+        (F.col("_s") + F.coalesce("_slack", F.lit(0))).cast("long").alias(cnt),
     )
     return top_n(estimates, "window_end", [F.col(cnt).desc(), F.col(key).asc()], n).select(
         "window_end", "rank", key, cnt
     )
-

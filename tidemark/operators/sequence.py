@@ -59,10 +59,10 @@ def next_row(
     payload = F.struct(*[F.col(c) for c in dict.fromkeys([*fields, ts, seq])])
     rows = with_bucket(df, ts, width)
     w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(seq))
-    rows = rows.withColumn("_in_bucket", F.lead(payload).over(w))
-    firsts = rows.groupBy(*keys, _B).agg(F.min_by(payload, F.struct(ts, seq)).alias("_next_first"))
-    firsts = firsts.select(*keys, (F.col(_B) - 1).alias(_B), "_next_first")
-    joined = rows.join(firsts, on=[*keys, _B], how="left")
+    rows = rows.withColumn("_in_bucket", F.lead(payload).over(w)).withColumn("_pos", F.row_number().over(w))
+    # The summary comes from the same window partitioning, so both branches share one shuffle.
+    firsts = rows.where(F.col("_pos") == 1).select(*keys, (F.col(_B) - 1).alias(_B), payload.alias("_next_first"))
+    joined = rows.drop("_pos").join(firsts, on=[*keys, _B], how="left")
     return joined.withColumn(out, F.coalesce("_in_bucket", "_next_first")).drop("_in_bucket", "_next_first", _B)
 
 
@@ -82,10 +82,9 @@ def previous_row(
     payload = F.struct(*[F.col(c) for c in dict.fromkeys([*fields, ts, seq])])
     rows = with_bucket(df, ts, width)
     w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(seq))
-    rows = rows.withColumn("_in_bucket", F.lag(payload).over(w))
-    lasts = rows.groupBy(*keys, _B).agg(F.max_by(payload, F.struct(ts, seq)).alias("_prev_last"))
-    lasts = lasts.select(*keys, (F.col(_B) + 1).alias(_B), "_prev_last")
-    joined = rows.join(lasts, on=[*keys, _B], how="left")
+    rows = rows.withColumn("_in_bucket", F.lag(payload).over(w)).withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    lasts = rows.where(F.col("_is_last")).select(*keys, (F.col(_B) + 1).alias(_B), payload.alias("_prev_last"))
+    joined = rows.drop("_is_last").join(lasts, on=[*keys, _B], how="left")
     return joined.withColumn(out, F.coalesce("_in_bucket", "_prev_last")).drop("_in_bucket", "_prev_last", _B)
 
 
@@ -120,13 +119,14 @@ def first_later(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("_in_bucket", F.last("_target_row", ignorenulls=True).over(w))
-    firsts = (
-        rows.where(F.col("_target_row").isNotNull())
-        .groupBy(*keys, _B)
-        .agg(F.min_by("_target_row", F.struct(ts, seq)).alias("_next_first"))
-        .select(*keys, (F.col(_B) - 1).alias(_B), "_next_first")
+    # The bucket's first target is the nearest later target of its first row, or that row itself.
+    w_all = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(seq))
+    rows = rows.withColumn("_pos", F.row_number().over(w_all))
+    first_target = F.coalesce("_target_row", "_in_bucket")
+    firsts = rows.where(F.col("_pos") == 1).where(first_target.isNotNull()).select(
+        *keys, (F.col(_B) - 1).alias(_B), first_target.alias("_next_first")
     )
-    joined = rows.join(firsts, on=[*keys, _B], how="left")
+    joined = rows.drop("_pos").join(firsts, on=[*keys, _B], how="left")
     return joined.withColumn(out, F.coalesce("_in_bucket", "_next_first")).drop(
         "_in_bucket", "_next_first", "_target_row", _B
     )
@@ -179,12 +179,15 @@ def max_before(
     """
     keys = list(keys)
     rows = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_local", F.max(value).over(w))
-    per_bucket = rows.groupBy(*keys, _B).agg(F.max(value).alias("_bmax"))
+    ordered = Window.partitionBy(*keys, _B).orderBy(*order)
+    rows = rows.withColumn("_local", F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumn("_bmax", F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    rows = rows.withColumn("_pos", F.row_number().over(ordered))
+    # One row per bucket, taken from the same window partitioning (one shuffle for both branches).
+    per_bucket = rows.where(F.col("_pos") == 1).select(*keys, _B, "_bmax")
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, _B, F.max("_bmax").over(wb).alias("_carry"))
-    joined = rows.join(carry, on=[*keys, _B], how="left")
+    joined = rows.drop("_bmax", "_pos").join(carry, on=[*keys, _B], how="left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", _B)
 
 
@@ -218,11 +221,12 @@ def runs(
     )
     start = F.when(F.col("_member") & ~cont, F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq")))
     rows = with_bucket(rows.withColumn("_start", start), ts, width)
-    w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(seq)).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_in_bucket", F.last("_start", ignorenulls=True).over(w))
-    latest = rows.groupBy(*keys, _B).agg(F.max("_start").alias("_latest"))
+    ordered = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(seq))
+    rows = rows.withColumn("_in_bucket", F.last("_start", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("_is_last", F.lead(F.lit(1)).over(ordered).isNull())
+    latest = rows.where(F.col("_is_last")).select(*keys, _B, F.col("_in_bucket").alias("_latest"))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = latest.select(*keys, _B, F.last("_latest", ignorenulls=True).over(wb).alias("_carry"))
     joined = rows.join(carry, on=[*keys, _B], how="left")
     label = F.when(F.col("_member"), F.coalesce("_in_bucket", "_carry"))
-    return joined.withColumn(out, label).drop("_member", "_prev", "_start", "_in_bucket", "_carry", _B)
+    return joined.withColumn(out, label).drop("_member", "_prev", "_start", "_in_bucket", "_carry", "_is_last", _B)

@@ -18,7 +18,7 @@ from tidemark.operators.heavy_hitters import approx_sliding_top_n
 from tidemark.operators.sequence import max_before
 from tidemark.operators.windows import sliding_counts, top_n, tumbling_counts
 from tidemark.plans.behavior import rank_history
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import distinct_records, is_narrow, read_table
 
 LINE_KEY = ["log_file", "line_no"]
 REQUEST_COLUMNS = ["log_file", "line_no", "ip", "user_id", "ts", "method", "url"]
@@ -37,7 +37,13 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
 
 
 def accepted_requests(lines: DataFrame, where: Column | None = None, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
-    """Accepted requests, one per ``(log_file, line_no)``, optionally filtered before de-duplication."""
+    """Accepted requests, one per ``(log_file, line_no)``, optionally filtered before de-duplication.
+
+    A narrow scan is de-duplicated first and parsed on every core.
+    """
+    if is_narrow(lines):
+        rows = parsed_lines(distinct_records(lines, LINE_KEY)).where(F.col("reason").isNull())
+        return (rows.where(where) if where is not None else rows).select(*columns)
     rows = parsed_lines(lines).where(F.col("reason").isNull())
     if where is not None:
         rows = rows.where(where)
@@ -47,6 +53,9 @@ def accepted_requests(lines: DataFrame, where: Column | None = None, columns: Se
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be parsed, with the first failing check."""
+    if is_narrow(lines):
+        rows = parsed_lines(distinct_records(lines, LINE_KEY)).where(F.col("reason").isNotNull())
+        return rows.select("log_file", "line_no", "line", "reason")
     rows = parsed_lines(lines).where(F.col("reason").isNotNull())
     return dedupe_lines(rows.select("log_file", "line_no", "line", "reason"))
 

@@ -18,7 +18,7 @@ from tidemark.functions.report import HOT_ITEMS_LAYOUT, render_reports
 from tidemark.functions.time import MICROS, floor_div, floor_time, micros_of, seconds, utc_date
 from tidemark.operators.sequence import max_before
 from tidemark.operators.windows import pane_index, sliding_counts, top_n, tumbling_counts
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import distinct_records, is_narrow, read_table
 
 RECORD_KEY = ["feed_part", "log_offset"]
 BEHAVIOR_COLUMNS = ["feed_part", "log_offset", "user_id", "item_id", "category_id", "behavior", "ts"]
@@ -45,8 +45,13 @@ def dedupe_records(df: DataFrame) -> DataFrame:
 def accepted_behavior(feed: DataFrame, where: Column | None = None, columns: Sequence[str] = BEHAVIOR_COLUMNS) -> DataFrame:
     """Accepted records, one per ``(feed_part, log_offset)``, optionally filtered by ``where``.
 
-    ``where`` is applied before de-duplication (valid because copies are equal).
+    ``where`` is applied before de-duplication (valid because copies are
+    equal), so a wide scan filters and projects before any shuffle. A narrow
+    scan is de-duplicated first and parsed on every core.
     """
+    if is_narrow(feed):
+        rows = parsed_feed(distinct_records(feed, RECORD_KEY)).where(F.col("reason").isNull())
+        return (rows.where(where) if where is not None else rows).select(*columns)
     rows = parsed_feed(feed).where(F.col("reason").isNull())
     if where is not None:
         rows = rows.where(where)
@@ -61,6 +66,9 @@ def page_views(feed: DataFrame, columns: Sequence[str] = BEHAVIOR_COLUMNS) -> Da
 
 def rejected_behavior(feed: DataFrame) -> DataFrame:
     """Records whose line cannot be parsed, with the first failing check."""
+    if is_narrow(feed):
+        rows = parsed_feed(distinct_records(feed, RECORD_KEY)).where(F.col("reason").isNotNull())
+        return rows.select("feed_part", "log_offset", "line", "reason")
     rows = parsed_feed(feed).where(F.col("reason").isNotNull())
     return dedupe_records(rows.select("feed_part", "log_offset", "line", "reason"))
 

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 # Settings every job assumes: UTC for any display of timestamps, adaptive
 # execution for runtime partition coalescing, skew splitting and broadcast of
 # sides that turn out small at runtime (the size check is done by AQE).
+# Sliding windows fan a small shuffle of pane counts out to many windows, so
+# coalescing keeps partitions small enough (64 KB) to give that stage every core.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",

@@ -55,6 +55,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def is_narrow(df: DataFrame) -> bool:
+    """Whether a batch DataFrame has fewer partitions than the cluster has cores."""
+    if df.isStreaming:
+        return False
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Raw rows once per record key, spread over every core by that key.
+
+    Used when the input arrives in fewer splits than there are cores (a few
+    large row groups): the parse that follows then runs on all cores, and the
+    de-duplication reuses the key partitioning instead of shuffling again.
+    The aggregate also keeps Catalyst from pushing the parse filters back
+    into the narrow scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys).dropDuplicates(keys)
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive under ``path`` as table ``name``.
 
