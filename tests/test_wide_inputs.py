@@ -1,0 +1,39 @@
+"""Wide and narrow inputs take different plans (parse before or after the record shuffle); results agree."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.oracle import spark_rows
+from tidemark.plans import access, behavior
+from tidemark.sources.tables import is_narrow, read_table
+
+
+def _both(spark, data_root, name):
+    narrow = read_table(spark, f"{data_root}/odd", name)
+    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert is_narrow(narrow) and not is_narrow(wide)
+    return narrow, wide
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        behavior.accepted_behavior,
+        behavior.rejected_behavior,
+        behavior.validate_feed,
+        behavior.hot_items_of,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_feed_jobs_agree(spark, data_root, job):
+    narrow, wide = _both(spark, data_root, "behavior_feed")
+    assert spark_rows(job(narrow)) == spark_rows(job(wide))
+
+
+@pytest.mark.parametrize(
+    "job", [access.accepted_requests, access.rejected_lines, access.validate_lines], ids=lambda j: j.__name__
+)
+def test_log_jobs_agree(spark, data_root, job):
+    narrow, wide = _both(spark, data_root, "access_lines")
+    assert spark_rows(job(narrow)) == spark_rows(job(wide))

@@ -76,8 +76,26 @@ def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: line counts, repeated rows, accepted and rejected lines, time span, out-of-order lines."""
-    parsed = parsed_lines(_lines(spark, data_dir)).select("log_file", "line_no", "ts", F.col("reason").isNull().alias("ok"))
-    per_line = parsed.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("ok").alias("ok"), F.first("ts").alias("ts"))
+    return validate_lines(_lines(spark, data_dir))
+
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Per-file health of a log-line DataFrame (see ``validate_access_log``)."""
+    spark = lines.sparkSession
+    if is_narrow(lines):
+        # Group raw rows per line first (spread over every core), then parse each line once.
+        cores = spark.sparkContext.defaultParallelism
+        grouped = lines.repartition(cores, *LINE_KEY).groupBy(*LINE_KEY).agg(
+            F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")
+        )
+        per_line = grouped.select(*LINE_KEY, "copies", *parse_access("line")).select(
+            *LINE_KEY, "copies", "ts", F.col("reason").isNull().alias("ok")
+        )
+    else:
+        parsed = parsed_lines(lines).select(*LINE_KEY, "ts", F.col("reason").isNull().alias("ok"))
+        per_line = parsed.groupBy(*LINE_KEY).agg(
+            F.count(F.lit(1)).alias("copies"), F.first("ok").alias("ok"), F.first("ts").alias("ts")
+        )
     per_file = per_line.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
@@ -86,7 +104,7 @@ def validate_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(F.col("ok"), F.col("ts"))).alias("first_ts"),
         F.max(F.when(F.col("ok"), F.col("ts"))).alias("last_ts"),
     )
-    accepted = dedupe_lines(parsed.where("ok").select("log_file", "line_no", "ts"))
+    accepted = per_line.where("ok").select("log_file", "line_no", "ts")
     scanned = max_before(accepted, ["log_file"], ["line_no"], "ts", floor_div(F.col("line_no"), LINE_BUCKET))
     late = scanned.where(F.col("ts") < F.col("max_before")).groupBy("log_file").agg(F.count(F.lit(1)).alias("out_of_order"))
     return per_file.join(late, "log_file", "left").select(

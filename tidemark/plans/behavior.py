@@ -120,14 +120,30 @@ def late_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: record and offset counts, redeliveries, accepted and rejected lines, lateness."""
-    feed = _feed(spark, data_dir)
-    parsed = parsed_feed(feed).select("feed_part", "log_offset", "arrived", "ts", (F.col("reason").isNull()).alias("ok"))
-    # Per record first (its copies are equal), then per partition: both are map-side combined.
-    per_record = parsed.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("ok").alias("ok"),
-        F.min("arrived").alias("arrived"),
-    )
+    return validate_feed(_feed(spark, data_dir))
+
+
+def validate_feed(feed: DataFrame) -> DataFrame:
+    """Partition health of a feed DataFrame (see ``validate_behavior_feed``)."""
+    spark = feed.sparkSession
+    if is_narrow(feed):
+        # Group raw rows per record first (spread over every core), then parse each record once.
+        cores = spark.sparkContext.defaultParallelism
+        records = feed.repartition(cores, *RECORD_KEY).groupBy(*RECORD_KEY).agg(
+            F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"), F.min("arrived").alias("arrived")
+        )
+        per_record = records.select(*RECORD_KEY, "copies", "arrived", *parse_behavior("line")).select(
+            *RECORD_KEY, "copies", "arrived", "ts", F.col("reason").isNull().alias("ok")
+        )
+    else:
+        # Parse first so the shuffle carries a flag and a time instead of the line.
+        parsed = parsed_feed(feed).select(*RECORD_KEY, "arrived", "ts", F.col("reason").isNull().alias("ok"))
+        per_record = parsed.groupBy(*RECORD_KEY).agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.first("ok").alias("ok"),
+            F.first("ts").alias("ts"),
+            F.min("arrived").alias("arrived"),
+        )
     per_part = per_record.groupBy("feed_part").agg(
         F.count(F.lit(1)).alias("records"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
@@ -138,7 +154,7 @@ def validate_behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("arrived").alias("first_arrived"),
         F.max("arrived").alias("last_arrived"),
     )
-    accepted = dedupe_records(parsed.where("ok").select("feed_part", "log_offset", "ts"))
+    accepted = per_record.where("ok").select("feed_part", "log_offset", "ts")
     late = late_records(accepted).groupBy("feed_part").agg(F.count(F.lit(1)).alias("late_records"))
     return per_part.join(late, "feed_part", "left").select(
         "feed_part",
