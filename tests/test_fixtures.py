@@ -185,3 +185,23 @@ def test_behavior_fields_kept_exactly(spark):
     out = behavior.parsed_feed(fx.feed(spark, [" 1 , 2 ,3, PV ,1511658000,extra"])).first()
     assert (out["user_id"], out["item_id"], out["category_id"], out["behavior"]) == (1, 2, 3, " PV ")
     assert out["ts"].timestamp() == 1511658000
+
+
+def test_sliding_agg_counts_distinct_users(spark):
+    from tidemark.operators.windows import sliding_agg, sliding_counts
+
+    rows = behavior.page_views(fx.feed(spark, fx.BEHAVIOR_LINES + ["1,10,1,pv,1511658030"]))
+    distinct = sliding_agg(rows, "item_id", [F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("cnt")])
+    counts = sliding_counts(rows, "item_id")
+    assert sorted(tuple(r) for r in distinct.select("window_end", "item_id", "cnt").collect()) == sorted(
+        tuple(r) for r in counts.collect()
+    )
+    first = distinct.where("item_id = 10").orderBy("window_end").first()
+    assert (first["users"], first["cnt"]) == (2, 3)
+
+
+def test_from_rows_uses_table_schema(spark):
+    from tidemark.sources.tables import from_rows
+
+    df = from_rows(spark, "order_events", [(1, 5, "create", fx.ts(0))])
+    assert df.columns == ["seq", "order_id", "event_type", "ts"]

@@ -54,6 +54,29 @@ def sliding_counts(
     return sum_panes_to_windows(panes, keys, "_n", panes_per_window, slide_s, cnt, window_end)
 
 
+def sliding_agg(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    aggs: Sequence[Column],
+    ts: str = "ts",
+    size: str | int = "1 hour",
+    slide: str | int = "5 minutes",
+    window_end: str = "window_end",
+) -> DataFrame:
+    """Any aggregates per key over sliding windows ``[end - size, end)``.
+
+    The general form for aggregates that do not merge across panes (distinct
+    counts, percentiles): each row is assigned to its ``size / slide``
+    windows (an ``Expand``) and aggregated per window and key, with the usual
+    partial aggregation before the shuffle. Counts should use
+    ``sliding_counts``, which fans out pane counts instead of rows.
+    """
+    keys = _cols(keys)
+    win = F.window(ts, f"{seconds(size)} seconds", f"{seconds(slide)} seconds")
+    out = df.where(F.col(ts).isNotNull()).groupBy(win.alias("_w"), *keys).agg(*aggs)
+    return out.select(F.col("_w.end").alias(window_end), *[c for c in out.columns if c != "_w"])
+
+
 def sum_panes_to_windows(
     panes: DataFrame,
     keys: Sequence[str],

@@ -85,3 +85,8 @@ def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def from_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Literal rows as raw table ``name``, in its schema's column order (small inputs and examples)."""
+    return spark.createDataFrame(rows, SCHEMAS[name])
