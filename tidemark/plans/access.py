@@ -96,20 +96,19 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         per_line = parsed.groupBy(*LINE_KEY).agg(
             F.count(F.lit(1)).alias("copies"), F.first("ok").alias("ok"), F.first("ts").alias("ts")
         )
-    per_file = per_line.groupBy("log_file").agg(
+    # One pass: the running maximum of accepted times runs over every line
+    # (rejected ones carry no time), and all counts aggregate from its output.
+    timed = per_line.withColumn("ts", F.when(F.col("ok"), F.col("ts")))
+    scanned = max_before(timed, ["log_file"], ["line_no"], "ts", floor_div(F.col("line_no"), LINE_BUCKET))
+    late = F.col("ok") & (F.col("ts") < F.col("max_before"))
+    return scanned.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
         F.sum(F.col("ok").cast("long")).alias("accepted"),
         F.sum((~F.col("ok")).cast("long")).alias("rejected"),
-        F.min(F.when(F.col("ok"), F.col("ts"))).alias("first_ts"),
-        F.max(F.when(F.col("ok"), F.col("ts"))).alias("last_ts"),
-    )
-    accepted = per_line.where("ok").select("log_file", "line_no", "ts")
-    scanned = max_before(accepted, ["log_file"], ["line_no"], "ts", floor_div(F.col("line_no"), LINE_BUCKET))
-    late = scanned.where(F.col("ts") < F.col("max_before")).groupBy("log_file").agg(F.count(F.lit(1)).alias("out_of_order"))
-    return per_file.join(late, "log_file", "left").select(
-        "log_file", "lines", "repeated_rows", "accepted", "rejected", "first_ts", "last_ts",
-        F.coalesce("out_of_order", F.lit(0)).cast("long").alias("out_of_order"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.when(late, F.lit(1))).alias("out_of_order"),
     )
 
 

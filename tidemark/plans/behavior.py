@@ -144,7 +144,14 @@ def validate_feed(feed: DataFrame) -> DataFrame:
             F.first("ts").alias("ts"),
             F.min("arrived").alias("arrived"),
         )
-    per_part = per_record.groupBy("feed_part").agg(
+    # One pass: the running maximum of accepted times runs over every record
+    # (rejected ones carry no time), and all counts aggregate from its output.
+    bucket = floor_div(F.col("log_offset"), OFFSET_BUCKET)
+    scanned = max_before(
+        per_record.withColumn("ts", F.when(F.col("ok"), F.col("ts"))), ["feed_part"], ["log_offset"], "ts", bucket
+    )
+    late = F.col("ok") & (F.col("ts") < F.col("max_before"))
+    per_part = scanned.groupBy("feed_part").agg(
         F.count(F.lit(1)).alias("records"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
         F.min("log_offset").alias("min_offset"),
@@ -153,10 +160,9 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         F.sum((~F.col("ok")).cast("long")).alias("rejected"),
         F.min("arrived").alias("first_arrived"),
         F.max("arrived").alias("last_arrived"),
+        F.count(F.when(late, F.lit(1))).alias("late_records"),
     )
-    accepted = per_record.where("ok").select("feed_part", "log_offset", "ts")
-    late = late_records(accepted).groupBy("feed_part").agg(F.count(F.lit(1)).alias("late_records"))
-    return per_part.join(late, "feed_part", "left").select(
+    return per_part.select(
         "feed_part",
         "records",
         "repeated_rows",
@@ -167,7 +173,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         "rejected",
         "first_arrived",
         "last_arrived",
-        F.coalesce("late_records", F.lit(0)).cast("long").alias("late_records"),
+        "late_records",
     )
 
 
