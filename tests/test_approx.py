@@ -84,3 +84,37 @@ def test_approx_top_urls_bounds(spark, data_root, folder):
     assert must.join(est, ["window_end", "url"], "left_anti").count() == 0
     assert est.select("window_end").distinct().count() == totals.count()
     assert est.groupBy("window_end").count().where("count > 5").count() == 0
+
+
+def test_heavy_hitters_prune_dense_panes_within_bounds(spark):
+    """Dense panes (thousands of requests, skewed URLs) make the sketch drop keys; bounds still hold."""
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.heavy_hitters import approx_sliding_top_n
+    from tidemark.operators.windows import sliding_counts
+
+    # Made-up traffic: 60,000 requests over 40 seconds, URL popularity falling off as 1/rank.
+    rows = spark.range(60000).select(
+        F.timestamp_seconds(F.lit(1_000_000) + (F.col("id") % 40)).alias("ts"),
+        F.concat(F.lit("/u"), (F.lit(3000) / (F.col("id") % 3000 + 1)).cast("int").cast("string")).alias("url"),
+    )
+    # A burst: heavy in one pane, a single request in the next, where the sketch drops it.
+    burst = spark.range(2001).select(
+        F.timestamp_seconds(F.when(F.col("id") < 2000, F.lit(1_000_000)).otherwise(F.lit(1_000_005))).alias("ts"),
+        F.lit("/burst").alias("url"),
+    )
+    rows = rows.unionByName(burst)
+    est = approx_sliding_top_n(rows, "url", "ts", "10 seconds", "5 seconds", n=5, eps=0.001)
+    counts = sliding_counts(rows, "url", "ts", "10 seconds", "5 seconds")
+    totals = counts.groupBy("window_end").agg(F.sum("cnt").alias("n"))
+    joined = est.join(counts, ["window_end", "url"]).join(totals, "window_end")
+    assert joined.count() == est.count() > 0
+    assert joined.where((F.col("cnt_est") < F.col("cnt")) | (F.col("cnt_est") > F.col("cnt") + F.col("n") * 0.001)).count() == 0
+    ranked = counts.withColumn("r", F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc("cnt"), "url")))
+    c6 = ranked.where("r = 6").select("window_end", F.col("cnt").alias("c6"))
+    must = counts.join(totals, "window_end").join(c6, "window_end", "left").where(
+        F.col("cnt") > F.coalesce("c6", F.lit(0)) + 2 * 0.001 * F.col("n")
+    )
+    assert must.join(est, ["window_end", "url"], "left_anti").count() == 0
+    # The sketch did prune: some estimate carries slack from panes where its URL was dropped.
+    assert joined.where(F.col("cnt_est") > F.col("cnt")).count() > 0
