@@ -18,6 +18,7 @@ from tidemark.operators.heavy_hitters import approx_sliding_top_n
 from tidemark.operators.sequence import max_before
 from tidemark.operators.windows import sliding_counts, top_n, tumbling_counts
 from tidemark.plans.behavior import rank_history
+from tidemark.session import write_intermediate
 from tidemark.sources.tables import distinct_records, is_narrow, read_table
 
 LINE_KEY = ["log_file", "line_no"]
@@ -98,7 +99,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         )
     # One pass: the running maximum of accepted times runs over every line
     # (rejected ones carry no time), and all counts aggregate from its output.
-    timed = per_line.withColumn("ts", F.when(F.col("ok"), F.col("ts")))
+    timed = write_intermediate(per_line.withColumn("ts", F.when(F.col("ok"), F.col("ts"))), "log-lines")
     scanned = max_before(timed, ["log_file"], ["line_no"], "ts", floor_div(F.col("line_no"), LINE_BUCKET))
     late = F.col("ok") & (F.col("ts") < F.col("max_before"))
     return scanned.groupBy("log_file").agg(

@@ -18,6 +18,7 @@ from tidemark.functions.report import HOT_ITEMS_LAYOUT, render_reports
 from tidemark.functions.time import MICROS, floor_div, floor_time, micros_of, seconds, utc_date
 from tidemark.operators.sequence import max_before
 from tidemark.operators.windows import pane_index, sliding_counts, top_n, tumbling_counts
+from tidemark.session import write_intermediate
 from tidemark.sources.tables import distinct_records, is_narrow, read_table
 
 RECORD_KEY = ["feed_part", "log_offset"]
@@ -113,7 +114,7 @@ def late_records(accepted: DataFrame) -> DataFrame:
 def late_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that arrived after records with later event times in their partition, and by how much."""
     accepted = accepted_behavior(_feed(spark, data_dir), columns=["feed_part", "log_offset", "ts"])
-    late = late_records(accepted)
+    late = late_records(write_intermediate(accepted, "accepted-times"))
     lateness = F.unix_seconds("max_before") - F.unix_seconds("ts")
     return late.select("feed_part", "log_offset", "ts", lateness.alias("lateness_s"))
 
@@ -147,9 +148,8 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     # One pass: the running maximum of accepted times runs over every record
     # (rejected ones carry no time), and all counts aggregate from its output.
     bucket = floor_div(F.col("log_offset"), OFFSET_BUCKET)
-    scanned = max_before(
-        per_record.withColumn("ts", F.when(F.col("ok"), F.col("ts"))), ["feed_part"], ["log_offset"], "ts", bucket
-    )
+    per_record = write_intermediate(per_record.withColumn("ts", F.when(F.col("ok"), F.col("ts"))), "feed-records")
+    scanned = max_before(per_record, ["feed_part"], ["log_offset"], "ts", bucket)
     late = F.col("ok") & (F.col("ts") < F.col("max_before"))
     per_part = scanned.groupBy("feed_part").agg(
         F.count(F.lit(1)).alias("records"),
@@ -327,6 +327,7 @@ def open_window_views(feed: DataFrame, size: str = "1 hour", slide: str = "5 min
     bucket plus a carry over the bucket maxima.
     """
     accepted = accepted_behavior(feed, columns=["feed_part", "log_offset", "arrived", "behavior", "item_id", "ts"])
+    accepted = write_intermediate(accepted, "accepted-arrivals")
     bucket = floor_div(micros_of("arrived"), bucket_s * MICROS)
     scanned = max_before(accepted, [], ["arrived", "feed_part", "log_offset"], "ts", bucket, out="seen_max")
     return scanned.where(F.col("behavior") == "pv").select("item_id", "ts", "seen_max")

@@ -93,3 +93,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._tidemark_shipped = True
+
+
+def write_intermediate(df, name: str):
+    """Write ``df`` once as Parquet under the shared scratch folder and return it read back.
+
+    Used where one expensive intermediate (parsed records) feeds two plan
+    branches that Spark cannot share: each branch then scans the written
+    columns it needs instead of re-reading and re-parsing the raw input. The
+    table lives in the cluster's checkpoint storage, so it survives the loss of
+    executors, and it cuts the lineage of what follows.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
