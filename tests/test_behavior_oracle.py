@@ -1,4 +1,4 @@
-"""Behaviour-feed jobs against their reference SQL, on a small scale and on the odd tables."""
+"""Behaviour-feed jobs against their oracle SQL, on a small scale and on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Login and order jobs against their reference SQL, on a small scale and on the odd tables."""
+"""Login and order jobs against their oracle SQL, on a small scale and on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log jobs, used to test them."""
+"""Oracle SQL (DuckDB dialect) for the access-log jobs, used to test them."""
 
 # Lines once each, their parse and the reject reason, as CTEs to build on.
 ACCESS_PARSE_CTES = """

@@ -27,6 +27,9 @@ BEHAVIOR_COLUMNS = ["feed_part", "log_offset", "user_id", "item_id", "category_i
 # The four behaviour texts the shop sends: page view, cart add, favourite, purchase.
 KNOWN_BEHAVIORS = ("pv", "cart", "fav", "buy")
 
+# Topic the behaviour feed is published to.
+BEHAVIOR_TOPIC = "hotitems"
+
 # Offsets per bucket when scanning a topic partition in offset order.
 OFFSET_BUCKET = 1_000_000
 
@@ -88,14 +91,14 @@ def behavior_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_behavior(_feed(spark, data_dir))
 
 
-def publish_records(feed: DataFrame, topic: str = "hotitems") -> DataFrame:
+def publish_records(feed: DataFrame, topic: str = BEHAVIOR_TOPIC) -> DataFrame:
     """Messages that publish the feed: one keyless ``(topic, value)`` per record with a line."""
     records = dedupe_records(feed.where(F.col("line").isNotNull()).select(*RECORD_KEY, "line"))
     return records.select(F.lit(topic).alias("topic"), F.col("line").alias("value"))
 
 
 def publish_behavior_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of a replay of the behaviour feed into topic ``hotitems``."""
+    """The messages of a replay of the behaviour feed into its topic (``BEHAVIOR_TOPIC``)."""
     return publish_records(_feed(spark, data_dir))
 
 

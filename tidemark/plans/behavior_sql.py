@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the behaviour-feed jobs, used to test them.
+"""Oracle SQL (DuckDB dialect) for the behaviour-feed jobs, used to test them.
 
 Each constant is a complete query over the raw table ``behavior_feed`` and
 states what its job returns in a different formulation from the Spark plan:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the login jobs, used to test them.
+"""Oracle SQL (DuckDB dialect) for the login jobs, used to test them.
 
 These use whole-key window functions, a different formulation from the
 bucketed Spark operators they check.

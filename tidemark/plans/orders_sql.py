@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order jobs, used to test them."""
+"""Oracle SQL (DuckDB dialect) for the order jobs, used to test them."""
 
 # Per creation, the first later exactly-'pay' event of the order, over whole orders.
 ORDER_STATUS_CTES = """
