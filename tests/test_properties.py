@@ -123,3 +123,25 @@ def test_login_pairs_match_model(spark, events):
             if a[2] == "fail" and b[2] == "fail" and b[0] - a[0] < 2:
                 expected.append((a[1], b[1]))
     assert got == sorted(expected)
+
+
+@SETTINGS
+@given(EVENTS)
+def test_max_before_two_level_carry(spark, events):
+    """The same model with tiny groups of buckets, so the carry crosses many groups."""
+    from tidemark.operators import sequence
+
+    rows = _rows(events)
+    df = fx.logins(spark, rows).withColumn("b", F.col("seq"))
+    saved = sequence._GROUP
+    sequence._GROUP = 2
+    try:
+        out = max_before(df, ["user_id"], ["seq"], "ts", F.col("b")).collect()
+    finally:
+        sequence._GROUP = saved
+    got = {r["seq"]: (int(r["max_before"].timestamp()) if r["max_before"] else None) for r in out}
+    for key, evs in _by_key(rows).items():
+        best = None
+        for s, t in sorted((s, t) for t, s, _ in evs):
+            assert got[s] == best
+            best = t if best is None else max(best, t)

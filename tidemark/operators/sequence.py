@@ -163,6 +163,28 @@ def flush_groups(
     return rows.where(F.col(_B) == F.col("_home")).drop(_B, "_home", "_us")
 
 
+# Buckets per group in the two-level prefix over per-bucket summaries.
+_GROUP = 1024
+
+
+def _prefix_max_before(summary: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
+    """Per key, the greatest ``value`` of the summary rows before each row in ``order`` (a long column).
+
+    Two levels, so no task holds a key's whole history: a running maximum
+    within groups of ``_GROUP`` consecutive values of ``order``, plus a running
+    maximum over the groups' maxima (one row per group).
+    """
+    grp = floor_div(F.col(order), _GROUP)
+    rows = summary.withColumn("_grp", grp)
+    within = Window.partitionBy(*keys, "_grp").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in_grp", F.max(value).over(within))
+    groups = rows.groupBy(*keys, "_grp").agg(F.max(value).alias("_gmax"))
+    across = Window.partitionBy(*keys).orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select(*keys, "_grp", F.max("_gmax").over(across).alias("_before_grp"))
+    joined = rows.join(groups, on=[*keys, "_grp"], how="left")
+    return joined.withColumn(out, F.greatest("_in_grp", "_before_grp")).drop("_grp", "_in_grp", "_before_grp")
+
+
 def max_before(
     df: DataFrame,
     keys: Sequence[str],
@@ -185,9 +207,8 @@ def max_before(
     rows = rows.withColumn("_pos", F.row_number().over(ordered))
     # One row per bucket, taken from the same window partitioning (one shuffle for both branches).
     per_bucket = rows.where(F.col("_pos") == 1).select(*keys, _B, "_bmax")
-    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, _B, F.max("_bmax").over(wb).alias("_carry"))
-    joined = rows.drop("_bmax", "_pos").join(carry, on=[*keys, _B], how="left")
+    carry = _prefix_max_before(per_bucket, keys, _B, "_bmax", "_carry")
+    joined = rows.drop("_bmax", "_pos").join(carry.select(*keys, _B, "_carry"), on=[*keys, _B], how="left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", _B)
 
 
