@@ -246,8 +246,8 @@ def runs(
     rows = rows.withColumn("_in_bucket", F.last("_start", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     rows = rows.withColumn("_is_last", F.lead(F.lit(1)).over(ordered).isNull())
     latest = rows.where(F.col("_is_last")).select(*keys, _B, F.col("_in_bucket").alias("_latest"))
-    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = latest.select(*keys, _B, F.last("_latest", ignorenulls=True).over(wb).alias("_carry"))
+    # Starts grow with time, so the latest start before a bucket is the greatest of the earlier buckets' latest.
+    carry = _prefix_max_before(latest, keys, _B, "_latest", "_carry").select(*keys, _B, "_carry")
     joined = rows.join(carry, on=[*keys, _B], how="left")
     label = F.when(F.col("_member"), F.coalesce("_in_bucket", "_carry"))
     return joined.withColumn(out, label).drop("_member", "_prev", "_start", "_in_bucket", "_carry", "_is_last", _B)
