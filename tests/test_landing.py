@@ -93,3 +93,14 @@ def test_land_requests_from_text(spark):
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{root}/q").collect())
     assert reasons == ["empty", "fields"]
     assert spark.read.parquet(f"{root}/landed").where(F.col("url") == "/b?x=1").count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_table_jobs_match_sql(spark, data_root, folder):
+    from tests.oracle import assert_same
+    from tidemark.plans import access_sql, behavior_sql
+
+    d = f"{data_root}/{folder}"
+    assert_same(landing.land_behavior_table(spark, d), d, behavior_sql.INGEST_BEHAVIOR_SQL)
+    assert_same(landing.land_requests_table(spark, d), d, access_sql.INGEST_ACCESS_LOG_SQL)
+    assert_same(landing.land_behavior_by_day_table(spark, d), d, behavior_sql.LAND_BEHAVIOR_BY_DAY_SQL)

@@ -124,3 +124,42 @@ def write_by_day(feed: DataFrame, folder: str) -> None:
 def read_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The day-partitioned table as written, ``event_date`` included."""
     return spark.read.parquet(folder)
+
+
+def land_behavior_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the behaviour ingest job into a fresh table under the scratch folder; return the landed rows.
+
+    Accepted records are merged by ``(feed_part, log_offset)`` into the landed
+    table and rejected ones into the quarantine beside it.
+    """
+    from tidemark.plans.behavior import accepted_behavior
+    from tidemark.session import new_run_dir
+    from tidemark.sources.tables import read_table
+
+    root = new_run_dir(spark, "behavior-landing")
+    feed = read_table(spark, data_dir, "behavior_feed")
+    land_behavior(feed, f"{root}/landed", f"{root}/quarantine")
+    return read_landed(spark, f"{root}/landed", accepted_behavior(feed))
+
+
+def land_requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the access-log ingest job into a fresh table under the scratch folder; return the typed requests."""
+    from tidemark.plans.access import accepted_requests
+    from tidemark.session import new_run_dir
+    from tidemark.sources.tables import read_table
+
+    root = new_run_dir(spark, "access-landing")
+    lines = read_table(spark, data_dir, "access_lines")
+    land_requests(lines, f"{root}/landed", f"{root}/quarantine")
+    return read_landed(spark, f"{root}/landed", accepted_requests(lines))
+
+
+def land_behavior_by_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write accepted records into a fresh day-partitioned folder under the scratch folder; return it read back."""
+    from tidemark.session import new_run_dir
+    from tidemark.sources.tables import read_table
+
+    folder = new_run_dir(spark, "behavior-by-day")
+    feed = read_table(spark, data_dir, "behavior_feed")
+    write_by_day(feed, folder)
+    return read_landed(spark, folder, land_behavior_by_day_rows(feed))
