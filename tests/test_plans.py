@@ -35,3 +35,9 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_time_filter_reaches_the_scan(spark, data_root):
     plan = _plan(logins.hourly_login_outcomes(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(ts)]" in plan
+
+
+@pytest.mark.parametrize("job", [behavior.hot_items, access.top_urls, behavior.daily_top_items], ids=lambda j: j.__name__)
+def test_top_n_limits_before_the_shuffle(spark, data_root, job):
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
