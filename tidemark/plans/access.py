@@ -19,7 +19,7 @@ from tidemark.operators.sequence import max_before
 from tidemark.operators.windows import sliding_counts, top_n, tumbling_counts
 from tidemark.plans.behavior import rank_history
 from tidemark.session import write_intermediate
-from tidemark.sources.tables import distinct_records, is_narrow, read_table
+from tidemark.sources.tables import distinct_records, is_narrow, read_table, spread
 
 LINE_KEY = ["log_file", "line_no"]
 REQUEST_COLUMNS = ["log_file", "line_no", "ip", "user_id", "ts", "method", "url"]
@@ -82,11 +82,10 @@ def validate_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Per-file health of a log-line DataFrame (see ``validate_access_log``)."""
-    spark = lines.sparkSession
     if is_narrow(lines):
-        # Group raw rows per line first (spread over every core), then parse each line once.
-        cores = spark.sparkContext.defaultParallelism
-        grouped = lines.repartition(cores, *LINE_KEY).groupBy(*LINE_KEY).agg(
+        # Group raw rows per line first (spread over every core, copies combined before the
+        # shuffle), then parse each line once.
+        grouped = lines.transform(spread).groupBy(*LINE_KEY).agg(
             F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")
         )
         per_line = grouped.select(*LINE_KEY, "copies", *parse_access("line")).select(

@@ -19,7 +19,7 @@ from tidemark.functions.time import MICROS, floor_div, floor_time, micros_of, se
 from tidemark.operators.sequence import max_before
 from tidemark.operators.windows import pane_index, sliding_counts, top_n, tumbling_counts
 from tidemark.session import write_intermediate
-from tidemark.sources.tables import distinct_records, is_narrow, read_table
+from tidemark.sources.tables import distinct_records, is_narrow, read_table, spread
 
 RECORD_KEY = ["feed_part", "log_offset"]
 BEHAVIOR_COLUMNS = ["feed_part", "log_offset", "user_id", "item_id", "category_id", "behavior", "ts"]
@@ -129,11 +129,10 @@ def validate_behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Partition health of a feed DataFrame (see ``validate_behavior_feed``)."""
-    spark = feed.sparkSession
     if is_narrow(feed):
-        # Group raw rows per record first (spread over every core), then parse each record once.
-        cores = spark.sparkContext.defaultParallelism
-        records = feed.repartition(cores, *RECORD_KEY).groupBy(*RECORD_KEY).agg(
+        # Group raw rows per record first (spread over every core, copies combined before the
+        # shuffle), then parse each record once.
+        records = feed.transform(spread).groupBy(*RECORD_KEY).agg(
             F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"), F.min("arrived").alias("arrived")
         )
         per_record = records.select(*RECORD_KEY, "copies", "arrived", *parse_behavior("line")).select(

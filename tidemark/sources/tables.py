@@ -62,17 +62,22 @@ def is_narrow(df: DataFrame) -> bool:
     return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread evenly over every core (round robin), for inputs narrower than the cluster."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Raw rows once per record key, spread over every core by that key.
+    """Raw rows once per record key, computed on every core.
 
     Used when the input arrives in fewer splits than there are cores (a few
-    large row groups): the parse that follows then runs on all cores, and the
-    de-duplication reuses the key partitioning instead of shuffling again.
-    The aggregate also keeps Catalyst from pushing the parse filters back
-    into the narrow scan.
+    large row groups). Rows are first spread round robin, so the partial
+    aggregate combines a record's copies on every core before the shuffle by
+    key (a record repeated very many times still sends one row per task), and
+    the parse that follows runs on all cores. The aggregate also keeps
+    Catalyst from pushing the parse filters back into the narrow scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys).dropDuplicates(keys)
+    return spread(df).dropDuplicates(keys)
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
