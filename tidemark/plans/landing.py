@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.access import LINE_KEY, REQUEST_COLUMNS, parsed_lines
 from tidemark.plans.behavior import BEHAVIOR_COLUMNS, RECORD_KEY, land_behavior_by_day_rows, parsed_feed
+from tidemark.storage import has_data_files, remove_run_folder
 
 
 class BadLineError(ValueError):
@@ -29,13 +30,6 @@ class LandingResult:
     quarantined: int
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
-
-
 def merge_by_key(rows: DataFrame, table: str, key: Sequence[str], partition_by: str | None = None) -> int:
     """Append the ``rows`` whose ``key`` is not yet in ``table``; return how many were appended.
 
@@ -46,7 +40,7 @@ def merge_by_key(rows: DataFrame, table: str, key: Sequence[str], partition_by:
     spark = rows.sparkSession
     schema = rows.schema
     new = rows
-    if _exists(spark, table):
+    if has_data_files(spark, table):
         existing = spark.read.schema(schema).parquet(table).select(*key)
         new = rows.join(existing, list(key), "left_anti").select(*rows.columns)
     staged = f"{table.rstrip('/')}_staging-{uuid.uuid4().hex}"
@@ -57,7 +51,7 @@ def merge_by_key(rows: DataFrame, table: str, key: Sequence[str], partition_by:
     if partition_by:
         out = out.partitionBy(partition_by)
     out.parquet(table)
-    _remove_own(spark, staged)
+    remove_run_folder(spark, staged)
     return count
 
 
@@ -66,13 +60,6 @@ def read_landed(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(table).select(*like.columns)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _check_fail_mode(rejected: DataFrame, key: Sequence[str], on_error: str) -> None:
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")

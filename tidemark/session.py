@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.storage import make_run_folder
 
 # Settings every job assumes: UTC for any display of timestamps, adaptive
 # execution for runtime partition coalescing, skew splitting and broadcast of
@@ -45,66 +50,56 @@ def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which names storage every
-    executor can reach. Only when the session has none (a local run) does this
-    make a fresh folder and register it as the checkpoint folder.
+    executor can reach; a cluster session without it is refused. Only a local
+    session, whose executors share the driver's disk, gets a fresh folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return str(jdir.get()).rstrip("/")
-    local = tempfile.mkdtemp(prefix="tidemark-")
-    spark.sparkContext.setCheckpointDir(local)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return str(current.get()).rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to storage that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
     return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the scratch folder for one run."""
-    import uuid
-
-    base = scratch_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    """A fresh, uniquely named folder under the scratch folder, deleted when the application ends."""
+    path = f"{scratch_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    make_run_folder(spark, path)
     return path
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executors' Python workers (once per session).
 
-    Python-side operators (the streaming state functions) run in worker
-    processes; when the package is not installed on the executors, a zip of it
-    is added to the session's Python path from the shared scratch folder.
+    The zip is written to the driver's own disk; Spark serves it to the
+    executors from there, so this works whatever store the scratch folder is in.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_tidemark_shipped", False):
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_run_dir(spark, "pyfiles").replace("file:", "")
-    archive = os.path.join(target, "tidemark.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tidemark-package-")) / "tidemark.zip"
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for source in sorted(package.rglob("*.py")):
+            bundle.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(archive))
     sc._tidemark_shipped = True
 
 
-def write_intermediate(df, name: str):
+def write_intermediate(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared scratch folder and return it read back.
 
-    Used where one expensive intermediate (parsed records) feeds two plan
+    Used where one expensive intermediate (parsed records) feeds several plan
     branches that Spark cannot share: each branch then scans the written
-    columns it needs instead of re-reading and re-parsing the raw input. The
-    table lives in the cluster's checkpoint storage, so it survives the loss of
-    executors, and it cuts the lineage of what follows.
+    columns it needs instead of computing the input again. The table lives in
+    the cluster's checkpoint storage, so it survives the loss of executors, and
+    it cuts the lineage of what follows. It is deleted when the application ends.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = f"{new_run_dir(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
