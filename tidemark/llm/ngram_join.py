@@ -30,13 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import Scratch, map_arrow, only_ids, read_corpus
+from tidemark.llm.tables import Scratch, map_arrow, join_ids, read_corpus
 from tidemark.llm.words import find_words, mix, shingles, text_chunks
 
 # Sets of up to this many elements use one-deletion neighbourhoods.
 SHORT_SET = 60
 # Parity bits kept of each set: as many 64-bit words.
 PARITY_WORDS = 8
+# Content keys a task remembers, so that copies of a text give their subsets once per task.
+KNOWN_SETS = 500_000
 PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
 
 
@@ -86,10 +88,17 @@ def _profiles(width: int):
 
 
 def _signatures(width: int, percent: int):
+    # Sets whose subsets this task has given already; each task starts with its own empty one.
+    given: set[int] = set()
+
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         for _, data, offsets in text_chunks(batch.column(0)):
             rows, items = shingles(find_words(data, offsets), width)
             sizes, keys = _set_keys(rows, items, len(offsets) - 1)
+            fresh = np.array([not (k in given or given.add(k)) for k in keys.tolist()], bool)
+            if len(given) > KNOWN_SETS:
+                given.clear()
+            rows, items, sizes = rows[fresh[rows]], items[fresh[rows]], np.where(fresh, sizes, 0)
             bands = Bands(percent, int(sizes.max(initial=1)))
             own = bands.of(np.maximum(sizes, 1))
             reaches_next = sizes * 100 // percent >= bands.lows[own + 1]
@@ -193,7 +202,7 @@ def jaccard_components(
         buckets = scratch.write(rows.join(shared, "signature").groupBy("signature", "key").agg(F.max("probe").alias("probe")))
 
         facts = scratch.write(facts.join(buckets.select("key").distinct(), "key", "left_semi"))
-        chosen = only_ids(texts, facts.select("id"), "id")
+        chosen = join_ids(texts, facts.select("id"), "id")
         sets = map_arrow(chosen.select("text"), _sets(width), "key long, items array<long>")
         sets = scratch.write(sets.join(facts.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 

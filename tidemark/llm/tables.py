@@ -48,11 +48,12 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(f"{folder}/table")
 
 
-def only_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in the written table ``ids``; large texts stay put when the list is short."""
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return df.join(ids, key, "left_semi")
+def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str = "left_semi", most: int = BROADCAST_IDS) -> DataFrame:
+    """``df`` joined with the written table ``ids``, which is broadcast only while it has at most ``most`` rows.
+
+    Large texts then stay where they are read. A longer table is joined by a shuffle of both sides.
+    """
+    return df.join(F.broadcast(ids) if ids.count() <= most else ids, key, how)
 
 
 def map_arrow(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
