@@ -178,6 +178,11 @@ def pack_documents(
     return result.withColumnRenamed("id", id_col)
 
 
+def tokenizer_path() -> str:
+    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens, with the tokenizer in the folder TOKENIZER_DIR."""
-    return pack_documents(read_corpus(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """All documents packed into sequences of 2,048 tokens."""
+    return pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer_path())
