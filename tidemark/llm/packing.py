@@ -25,10 +25,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Rests packed together: enough to find partners, and about 30 MB in a task.
 GROUP_RESTS = 20_000
-# White-space-separated pieces whose ids a Python worker remembers.
-KNOWN_PIECES = 400_000
+# White-space-separated pieces in each of the two generations whose ids a Python worker remembers.
+KNOWN_PIECES = 250_000
 
-_tokenizers: dict[str, tuple] = {}
+_tokenizers: dict[str, list] = {}
 
 
 def _token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
@@ -41,12 +41,19 @@ def _token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
-    tokenizer, known = _tokenizers[tokenizer_file]
+        _tokenizers[tokenizer_file] = [Tokenizer.from_file(tokenizer_file), {}, {}]
+    tokenizer, known, before = _tokenizers[tokenizer_file]
     if len(known) > KNOWN_PIECES:
-        known.clear()
+        # Pieces still in use come back from the generation before; the others are forgotten.
+        known, before = {}, known
+        _tokenizers[tokenizer_file][1:] = known, before
     pieces = [text.encode("utf-8", "replace").split() for text in texts]
-    new = list({p for line in pieces for p in line if p not in known})
+    new = []
+    for piece in {p for line in pieces for p in line if p not in known}:
+        if piece in before:
+            known[piece] = before[piece]
+        else:
+            new.append(piece)
     for piece, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
         known[piece] = np.array(found.ids, "<u2").tobytes()
     return [b"".join(map(known.__getitem__, line)) for line in pieces]
