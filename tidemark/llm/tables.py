@@ -12,7 +12,7 @@ from tidemark.session import new_run_dir
 from tidemark.storage import remove_run_folder
 
 # A list of ids up to this many rows (16 bytes each) is sent to every executor; a longer one is shuffled.
-BROADCAST_IDS = 2_000_000
+BROADCAST_IDS = 250_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
