@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("behavior_feed", "access_lines", "login_events", "order_events")
+TABLES = ("behavior_feed", "access_lines", "login_events", "order_events", "placed_orders")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -90,11 +90,20 @@ def sum_panes_to_windows(
     """Sum per-pane values into the sliding windows that contain each pane.
 
     A window ending at pane boundary ``e`` holds panes ``e - n .. e - 1``, so
-    pane ``p`` contributes to the windows ending at ``p + 1 .. p + n``.
+    pane ``p`` contributes to the windows ending at ``p + 1 .. p + n``. Window
+    ends are grouped in blocks of a day (or of one window, if that is longer).
+    Each pane value is copied to the one or two blocks it reaches and shuffled
+    by (block, key); only then, inside the task, does it fan out to the windows,
+    so the fan-out itself is never shuffled and no task gets a key's whole history.
     """
-    end_idx = F.explode(F.sequence(F.col(pane) + 1, F.col(pane) + panes_per_window)).alias("_end")
-    fanned = panes.select(end_idx, *keys, value)
-    return fanned.groupBy("_end", *keys).agg(F.sum(value).alias(out)).select(
+    block = max(86_400 // slide_s, panes_per_window)
+    first, last = F.col(pane) + 1, F.col(pane) + panes_per_window
+    reached = panes.select(
+        F.explode(F.sequence(floor_div(first, block), floor_div(last, block))).alias("_block"), pane, *keys, value
+    ).repartition("_block", *keys)
+    ends = F.sequence(F.greatest(first, F.col("_block") * block), F.least(last, F.col("_block") * block + block - 1))
+    fanned = reached.select("_block", F.explode(ends).alias("_end"), *keys, value)
+    return fanned.groupBy("_block", "_end", *keys).agg(F.sum(value).alias(out)).select(
         F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias(window_end), *keys, out
     )
 

@@ -19,7 +19,7 @@ from tidemark.functions.time import MICROS, floor_div, floor_time, micros_of, se
 from tidemark.operators.sequence import max_before
 from tidemark.operators.windows import pane_index, sliding_counts, top_n, tumbling_counts
 from tidemark.session import write_intermediate
-from tidemark.sources.tables import distinct_records, is_narrow, read_table, spread
+from tidemark.sources.tables import read_table
 
 RECORD_KEY = ["feed_part", "log_offset"]
 BEHAVIOR_COLUMNS = ["feed_part", "log_offset", "user_id", "item_id", "category_id", "behavior", "ts"]
@@ -50,12 +50,8 @@ def accepted_behavior(feed: DataFrame, where: Column | None = None, columns: Seq
     """Accepted records, one per ``(feed_part, log_offset)``, optionally filtered by ``where``.
 
     ``where`` is applied before de-duplication (valid because copies are
-    equal), so a wide scan filters and projects before any shuffle. A narrow
-    scan is de-duplicated first and parsed on every core.
+    equal), so the scan filters and projects before any shuffle.
     """
-    if is_narrow(feed):
-        rows = parsed_feed(distinct_records(feed, RECORD_KEY)).where(F.col("reason").isNull())
-        return (rows.where(where) if where is not None else rows).select(*columns)
     rows = parsed_feed(feed).where(F.col("reason").isNull())
     if where is not None:
         rows = rows.where(where)
@@ -70,9 +66,6 @@ def page_views(feed: DataFrame, columns: Sequence[str] = BEHAVIOR_COLUMNS) -> Da
 
 def rejected_behavior(feed: DataFrame) -> DataFrame:
     """Records whose line cannot be parsed, with the first failing check."""
-    if is_narrow(feed):
-        rows = parsed_feed(distinct_records(feed, RECORD_KEY)).where(F.col("reason").isNotNull())
-        return rows.select("feed_part", "log_offset", "line", "reason")
     rows = parsed_feed(feed).where(F.col("reason").isNotNull())
     return dedupe_records(rows.select("feed_part", "log_offset", "line", "reason"))
 
@@ -129,24 +122,14 @@ def validate_behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Partition health of a feed DataFrame (see ``validate_behavior_feed``)."""
-    if is_narrow(feed):
-        # Group raw rows per record first (spread over every core, copies combined before the
-        # shuffle), then parse each record once.
-        records = feed.transform(spread).groupBy(*RECORD_KEY).agg(
-            F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"), F.min("arrived").alias("arrived")
-        )
-        per_record = records.select(*RECORD_KEY, "copies", "arrived", *parse_behavior("line")).select(
-            *RECORD_KEY, "copies", "arrived", "ts", F.col("reason").isNull().alias("ok")
-        )
-    else:
-        # Parse first so the shuffle carries a flag and a time instead of the line.
-        parsed = parsed_feed(feed).select(*RECORD_KEY, "arrived", "ts", F.col("reason").isNull().alias("ok"))
-        per_record = parsed.groupBy(*RECORD_KEY).agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("ok").alias("ok"),
-            F.first("ts").alias("ts"),
-            F.min("arrived").alias("arrived"),
-        )
+    # Parse first, so that the shuffle carries a flag and a time instead of the line.
+    parsed = parsed_feed(feed).select(*RECORD_KEY, "arrived", "ts", F.col("reason").isNull().alias("ok"))
+    per_record = parsed.groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("ok").alias("ok"),
+        F.first("ts").alias("ts"),
+        F.min("arrived").alias("arrived"),
+    )
     # One pass: the running maximum of accepted times runs over every record
     # (rejected ones carry no time), and all counts aggregate from its output.
     bucket = floor_div(F.col("log_offset"), OFFSET_BUCKET)

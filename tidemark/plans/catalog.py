@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import access, behavior, logins, orders
+from tidemark.plans import access, behavior, customers, journeys, logins, orders
 
 JOBS = {
     # behaviour feed
@@ -61,4 +61,13 @@ JOBS = {
     "approx_pay_latency_quantiles": orders.approx_pay_latency_quantiles,
     "order_event_audit": orders.order_event_audit,
     "order_lifecycle": orders.order_lifecycle,
+    # visitors and customers
+    "order_status_by_customer": customers.order_status_by_customer,
+    "timeout_revenue_daily": customers.timeout_revenue_daily,
+    "takeover_orders": customers.takeover_orders,
+    "user_sessions": journeys.user_sessions,
+    "next_items": journeys.next_items,
+    "purchase_journeys": journeys.purchase_journeys,
+    "sliding_visitors": journeys.sliding_visitors,
+    "hot_items_corrections": journeys.hot_items_corrections,
 }

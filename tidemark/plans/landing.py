@@ -1,9 +1,8 @@
 """Landing jobs: write parsed records to tables, quarantine bad lines, merge by key.
 
 Tables are plain Parquet folders. A merge appends only rows whose key is not
-in the table yet; the landed table is partitioned by its leading key column,
-so the anti join reads only the partitions the input touches (dynamic
-partition pruning). Reruns over the same or overlapping input add nothing.
+in the table yet; the anti join reads only the landed keys within the input's
+own key range. Reruns over the same or overlapping input add nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.access import LINE_KEY, REQUEST_COLUMNS, parsed_lines
-from tidemark.plans.behavior import BEHAVIOR_COLUMNS, RECORD_KEY, land_behavior_by_day_rows, parsed_feed
+from tidemark.plans.behavior import (
+    BEHAVIOR_COLUMNS,
+    BEHAVIOR_TOPIC,
+    RECORD_KEY,
+    land_behavior_by_day_rows,
+    parsed_feed,
+    publish_records,
+)
+from tidemark.sources.kafka import publish
 from tidemark.storage import has_data_files, remove_run_folder
 
 
@@ -41,7 +48,11 @@ def merge_by_key(rows: DataFrame, table: str, key: Sequence[str], partition_by:
     schema = rows.schema
     new = rows
     if has_data_files(spark, table):
+        # Only the landed keys in the input's own range can be repeated; the range prunes partitions and row groups.
+        bounds = rows.agg(*[f(k).alias(f"{f.__name__}_{k}") for k in key for f in (F.min, F.max)]).first()
         existing = spark.read.schema(schema).parquet(table).select(*key)
+        for k in key:
+            existing = existing.where(F.col(k).between(bounds[f"min_{k}"], bounds[f"max_{k}"]))
         new = rows.join(existing, list(key), "left_anti").select(*rows.columns)
     staged = f"{table.rstrip('/')}_staging-{uuid.uuid4().hex}"
     new.write.parquet(staged)
@@ -97,6 +108,11 @@ def land_requests(lines: DataFrame, landed: str, quarantine: str, on_error: str
     )
 
 
+def publish_feed(feed: DataFrame, servers: str, topic: str = BEHAVIOR_TOPIC) -> None:
+    """Send every record's line to ``topic`` as a keyless message, once per record."""
+    publish(publish_records(feed, topic), servers, topic)
+
+
 def write_by_day(feed: DataFrame, folder: str) -> None:
     """Write accepted records partitioned by ``event_date``, replacing only the dates in the input."""
     rows = land_behavior_by_day_rows(feed)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS, floor_time, micros_of, seconds, utc_date
 from tidemark.operators.sequence import first_later
+from tidemark.session import write_intermediate
 from tidemark.sources.tables import read_table
 
 CREATE, PAY, MODIFY, CANCEL = "create", "pay", "modify", "cancel"
@@ -46,6 +47,13 @@ def split_by_status(status: DataFrame) -> tuple[DataFrame, DataFrame]:
     return status.where(F.col("status") == "success"), status.where(F.col("status") == "timeout")
 
 
+def write_order_status(events: DataFrame, paid: str, timeouts: str) -> None:
+    """Write the creations paid in time to the table ``paid`` and the timeouts to a second one."""
+    status = write_intermediate(order_status_of(events), "order-status")
+    for rows, table in zip(split_by_status(status), (paid, timeouts)):
+        rows.write.mode("overwrite").parquet(table)
+
+
 def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order creation, paid within fifteen minutes or timed out."""
     return order_status_of(_events(spark, data_dir))

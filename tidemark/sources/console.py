@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def print_reports(reports: DataFrame, limit: int = 20) -> None:
-    """Print the ``report`` texts of the first ``limit`` windows, oldest first."""
-    for row in reports.orderBy("window_end").select("report").take(limit):
+def print_reports(reports: DataFrame) -> None:
+    """Print the ``report`` text of every window, oldest first, fetching one partition at a time."""
+    for row in reports.orderBy("window_end").select("report").toLocalIterator():
         print(row["report"], end="")
 
 

@@ -1,4 +1,4 @@
-"""Fixed schemas of the four raw tables and their batch and stream readers.
+"""Fixed schemas of the raw tables and their batch and stream readers.
 
 Schemas are declared, never inferred: a stream needs one up front, and a fixed
 schema keeps a scan from sampling files at 100 TB.
@@ -37,11 +37,18 @@ ORDER_EVENTS_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
+PLACED_ORDERS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("amount_cents", T.LongType()),
+])
+
 SCHEMAS = {
     "behavior_feed": BEHAVIOR_FEED_SCHEMA,
     "access_lines": ACCESS_LINES_SCHEMA,
     "login_events": LOGIN_EVENTS_SCHEMA,
     "order_events": ORDER_EVENTS_SCHEMA,
+    "placed_orders": PLACED_ORDERS_SCHEMA,
 }
 
 
@@ -55,31 +62,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def is_narrow(df: DataFrame) -> bool:
-    """Whether a batch DataFrame has fewer partitions than the cluster has cores."""
-    if df.isStreaming:
-        return False
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread evenly over every core (round robin), for inputs narrower than the cluster."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
-def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Raw rows once per record key, computed on every core.
-
-    Used when the input arrives in fewer splits than there are cores (a few
-    large row groups). Rows are first spread round robin, so the partial
-    aggregate combines a record's copies on every core before the shuffle by
-    key (a record repeated very many times still sends one row per task), and
-    the parse that follows runs on all cores. The aggregate also keeps
-    Catalyst from pushing the parse filters back into the narrow scan.
-    """
-    return spread(df).dropDuplicates(keys)
-
-
 def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive under ``path`` as table ``name``.
 

@@ -1,18 +1,20 @@
 """Streaming ingest: parse arriving behaviour records and log lines, land them once, quarantine the rest.
 
-Redelivered copies carry the same arrival time as the original, so
-de-duplication keys on ``(record key, arrival time)`` with the watermark on the
-arrival time: state for a record is dropped once arrivals have moved on by
-``delay``, which keeps the state store bounded on an endless feed. Each
-micro-batch is written to its own folder, so a replayed batch replaces itself.
+Each micro-batch is written to its own folder, so a replayed batch replaces
+itself. Before that, rows whose key was landed by another batch are left out by
+an anti join, which reads only the landed keys in the batch's own key range. So
+a record is landed once however late or out of order a copy arrives, and no
+state has to be kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.parse import parse_access, parse_behavior
+from tidemark.storage import has_data_files
 from tidemark.streaming.sinks import run_until_done, write_batch
 
 BEHAVIOR_LANDED = ["feed_part", "log_offset", "user_id", "item_id", "category_id", "behavior", "ts"]
@@ -21,30 +23,44 @@ ACCESS_LANDED = ["log_file", "line_no", "ip", "user_id", "ts", "method", "url"]
 ACCESS_QUARANTINE = ["log_file", "line_no", "line", "reason"]
 
 
-def _landing_handler(landed: str, quarantine: str, landed_cols: list[str], quarantine_cols: list[str]):
+def _new_rows(rows: DataFrame, root: str, batch_id: int, key: list[str]) -> DataFrame:
+    """``rows`` once per ``key``, without keys that other batches have written under ``root``."""
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates(key)
+    if not has_data_files(spark, root):
+        return rows
+    bounds = rows.agg(*[f(k).alias(f"{f.__name__}_{k}") for k in key for f in (F.min, F.max)]).first()
+    schema = T.StructType([*(rows.schema[k] for k in key), T.StructField("batch_id", T.LongType())])
+    written = spark.read.schema(schema).parquet(root).where(F.col("batch_id") != batch_id)
+    for k in key:
+        written = written.where(F.col(k).between(bounds[f"min_{k}"], bounds[f"max_{k}"]))
+    return rows.join(written.select(*key), key, "left_anti").select(*rows.columns)
+
+
+def _landing_handler(landed: str, quarantine: str, landed_cols: list[str], quarantine_cols: list[str], key: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch.where(F.col("reason").isNull()).select(*landed_cols), landed, batch_id)
-            write_batch(batch.where(F.col("reason").isNotNull()).select(*quarantine_cols), quarantine, batch_id)
+            accepted = batch.where(F.col("reason").isNull()).select(*landed_cols)
+            rejected = batch.where(F.col("reason").isNotNull()).select(*quarantine_cols)
+            write_batch(_new_rows(accepted, landed, batch_id, key), landed, batch_id)
+            write_batch(_new_rows(rejected, quarantine, batch_id, key), quarantine, batch_id)
         finally:
             batch.unpersist()
 
     return handle
 
 
-def behavior_records_stream(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Parsed feed records, each ``(feed_part, log_offset)`` once; rows without a record key are skipped."""
+def behavior_records_stream(feed: DataFrame) -> DataFrame:
+    """Parsed feed records; rows without a record key are skipped."""
     keyed = feed.where(F.col("feed_part").isNotNull() & F.col("log_offset").isNotNull())
-    parsed = keyed.select("feed_part", "log_offset", "arrived", "line", *parse_behavior("line"))
-    return parsed.withWatermark("arrived", delay).dropDuplicates(["feed_part", "log_offset", "arrived"])
+    return keyed.select("feed_part", "log_offset", "line", *parse_behavior("line"))
 
 
-def run_ingest_behavior(feed: DataFrame, landed: str, quarantine: str, checkpoint: str, delay: str = "1 hour"):
+def run_ingest_behavior(feed: DataFrame, landed: str, quarantine: str, checkpoint: str):
     """Land accepted behaviour records and quarantine rejected ones, for all input available now."""
-    records = behavior_records_stream(feed, delay)
-    handler = _landing_handler(landed, quarantine, BEHAVIOR_LANDED, BEHAVIOR_QUARANTINE)
-    return run_until_done(records, handler, checkpoint)
+    handler = _landing_handler(landed, quarantine, BEHAVIOR_LANDED, BEHAVIOR_QUARANTINE, ["feed_part", "log_offset"])
+    return run_until_done(behavior_records_stream(feed), handler, checkpoint)
 
 
 def access_lines_stream(lines: DataFrame) -> DataFrame:
@@ -54,16 +70,6 @@ def access_lines_stream(lines: DataFrame) -> DataFrame:
 
 
 def run_ingest_access_log(lines: DataFrame, landed: str, quarantine: str, checkpoint: str):
-    """Land typed requests and quarantine rejected lines, for all input available now.
-
-    A log file is read whole within one micro-batch (the file source never
-    splits a file across batches), and a chunk shipped twice repeats lines of
-    the same file, so de-duplicating inside each batch is exact and needs no
-    state that grows with the logs.
-    """
-    land = _landing_handler(landed, quarantine, ACCESS_LANDED, ACCESS_QUARANTINE)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        land(batch.dropDuplicates(["log_file", "line_no"]), batch_id)
-
-    return run_until_done(access_lines_stream(lines), handle, checkpoint)
+    """Land typed requests and quarantine rejected lines, for all input available now."""
+    handler = _landing_handler(landed, quarantine, ACCESS_LANDED, ACCESS_QUARANTINE, ["log_file", "line_no"])
+    return run_until_done(access_lines_stream(lines), handler, checkpoint)
