@@ -21,6 +21,8 @@ PERCENT = 80
 # Tokens are counted in this many buckets; a bucket's count stands for its tokens' frequency.
 BUCKETS = 1 << 14
 BROADCAST_LINES = 200_000
+# Lines to compare are picked by a broadcast of their keys up to this many (16 MB); beyond, by a shuffle.
+BROADCAST_KEYS = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACES = "\t\r\x0b\x0c"
 
@@ -82,12 +84,14 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     rarest = F.slice(F.sort_array(ranked), 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)
     prefixes = lines.select("key", size.alias("n"), F.posexplode(rarest).alias("place", "token"))
     prefixes = prefixes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "token")
-    shared = prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    # The counts read every column, so that Spark shuffles the prefixes once for both uses.
+    shared = prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("n").alias("n"), F.max("place").alias("place"))
+    shared = shared.where("low < high and n >= 0 and place >= 0")
     buckets = prefixes.join(shared.select("token").hint("shuffle_hash"), "token").distinct()
     buckets = scratch.write(buckets.join(firsts.select("key", "first"), "key"))
 
     involved = scratch.write(buckets.select("key").distinct())
-    sets = scratch.write(join_ids(lines.select("key", "tokens"), involved, "key").dropDuplicates(["key"]))
+    sets = scratch.write(join_ids(lines.select("key", "tokens"), involved, "key", most=BROADCAST_KEYS).dropDuplicates(["key"]))
 
     earliest = buckets.groupBy("token").agg(F.min(F.struct("first", "key", "n", "place")).alias("e")).select("token", "e.*")
     pairs = _side(buckets, "y").join(_side(earliest, "x"), F.col("x_token") == F.col("y_token"))
