@@ -40,6 +40,15 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _parity() -> F.Column:
+    """For each of 64 token buckets, whether the line has an odd number of tokens in it.
+
+    Every bit in which two lines differ takes a token that only one of them has.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(t, F.lit(64)).cast("int"))))
+
+
 def _rarity(lines: DataFrame) -> list[int]:
     """Frequency class (binary logarithm of the count) of each token bucket."""
     counts = lines.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(BUCKETS)).alias("bucket")).count()
@@ -54,15 +63,18 @@ def _side(df: DataFrame, side: str) -> DataFrame:
 
 
 def _may_match() -> F.Column:
-    """Length and positional filters for rows x and y that share a token: the most overlap possible must be enough."""
+    """Length, positional and parity filters for rows x and y that share a token: enough overlap must be possible."""
     most = F.least("x_place", "y_place") + 1 + F.least(F.col("x_n") - F.col("x_place"), F.col("y_n") - F.col("y_place")) - 1
     return (F.least("x_n", "y_n") * 100 >= F.greatest("x_n", "y_n") * PERCENT) & (
         most * (100 + PERCENT) >= (F.col("x_n") + F.col("y_n")) * PERCENT
-    )
+    ) & (F.bit_count(F.col("x_parity").bitwiseXOR(F.col("y_parity"))) * (100 + PERCENT) <= (F.col("x_n") + F.col("y_n")) * (100 - PERCENT))
 
 
-def _matched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _matched(pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Keys of the later lines (y_key) whose tokens are similar to the earlier line's (x_key)."""
+    pairs = scratch.write(pairs)
+    keys = scratch.write(pairs.select(F.explode(F.array("x_key", "y_key")).alias("key")).distinct())
+    sets = scratch.write(join_ids(lines.select("key", "tokens"), keys, "key", most=BROADCAST_KEYS).dropDuplicates(["key"]))
     both = pairs.join(_side(sets, "x"), "x_key").join(_side(sets, "y"), "y_key")
     common = F.size(F.array_intersect("x_tokens", "y_tokens"))
     similar = common * 100 >= (F.size("x_tokens") + F.size("y_tokens") - common) * PERCENT
@@ -74,7 +86,7 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     lines = scratch.write(_lines(texts)).where("tokens is not null")
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"))
+    firsts = lines.select("id", "line_no", "key", _parity().alias("parity")).groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("parity").alias("parity"))
     firsts = scratch.write(firsts)
 
     classes = F.split(F.lit(",".join(map(str, _rarity(lines)))), ",").cast("array<long>")
@@ -83,25 +95,23 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     size = F.size("tokens")
     rarest = F.slice(F.sort_array(ranked), 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)
     prefixes = lines.select("key", size.alias("n"), F.posexplode(rarest).alias("place", "token"))
+    # Both uses read every column and want no nulls, so that Spark shuffles the prefixes once.
+    prefixes = prefixes.where("token is not null and key is not null")
     prefixes = prefixes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "token")
-    # The counts read every column, so that Spark shuffles the prefixes once for both uses.
     shared = prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("n").alias("n"), F.max("place").alias("place"))
     shared = shared.where("low < high and n >= 0 and place >= 0")
     buckets = prefixes.join(shared.select("token").hint("shuffle_hash"), "token").distinct()
-    buckets = scratch.write(buckets.join(firsts.select("key", "first"), "key"))
-
-    involved = scratch.write(buckets.select("key").distinct())
-    sets = scratch.write(join_ids(lines.select("key", "tokens"), involved, "key", most=BROADCAST_KEYS).dropDuplicates(["key"]))
+    buckets = scratch.write(buckets.join(firsts.select("key", "first", "parity"), "key"))
 
-    earliest = buckets.groupBy("token").agg(F.min(F.struct("first", "key", "n", "place")).alias("e")).select("token", "e.*")
+    earliest = buckets.groupBy("token").agg(F.min(F.struct("first", "key", "n", "place", "parity")).alias("e")).select("token", "e.*")
     pairs = _side(buckets, "y").join(_side(earliest, "x"), F.col("x_token") == F.col("y_token"))
     pairs = pairs.where("x_key <> y_key").where(_may_match()).select("x_key", "y_key").distinct()
-    removed = scratch.write(_matched(pairs, sets))
+    removed = scratch.write(_matched(pairs, lines, scratch))
     left = buckets.join(removed, "key", "left_anti")
     rest = _side(left, "y").join(
         _side(buckets, "x"), (F.col("x_token") == F.col("y_token")) & (F.col("x_first") < F.col("y_first")) & _may_match()
     )
-    removed = removed.unionByName(_matched(rest.select("x_key", "y_key").distinct(), sets)).withColumn("similar", F.lit(True))
+    removed = removed.unionByName(_matched(rest.select("x_key", "y_key").distinct(), lines, scratch)).withColumn("similar", F.lit(True))
 
     repeats = scratch.write(firsts.join(removed, "key", "left").where("copies > 1 or similar"))
     found = join_ids(lines.select("key", "id", "line_no"), repeats, "key", "inner")
