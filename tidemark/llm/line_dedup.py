@@ -23,21 +23,32 @@ BUCKETS = 1 << 14
 BROADCAST_LINES = 200_000
 # Lines to compare are picked by a broadcast of their keys up to this many (16 MB); beyond, by a shuffle.
 BROADCAST_KEYS = 1_000_000
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACES = "\t\r\x0b\x0c"
 
 
+def _joined(left: F.Column, right: F.Column) -> F.Column:
+    return F.xxhash64(left, right)
+
+
 def _lines(texts: DataFrame) -> DataFrame:
-    """(id, line_no, key, tokens) of every line; tokens are null for lines of fewer than WIDTH words."""
+    """(id, line_no, key, tokens) of every line; tokens are null for lines of fewer than WIDTH words.
+
+    A shingle's hash is built from its words' hashes in three steps: of pairs, of
+    fours and of fives. Each step reads two arrays
+    side by side, which is cheaper than five look-ups for every shingle.
+    """
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    plain = F.translate("line", UPPER + SPACES, LOWER + " " * len(SPACES))
-    lines = lines.select("id", "line_no", F.array_remove(F.split(plain, " "), "").alias("words"))
-    shingles = F.transform(
-        F.sequence(F.lit(0), F.size("words") - WIDTH), lambda k: F.xxhash64(*[F.get("words", k + j) for j in range(WIDTH)])
-    )
-    return lines.select(
-        "id", "line_no", F.xxhash64("words").alias("key"), F.when(F.size("words") >= WIDTH, F.array_distinct(shingles)).alias("tokens")
+    plain = F.lower("line")
+    for space in SPACES:
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    words = lines.select("id", "line_no", F.array_remove(F.split(plain, " "), "").alias("words"))
+    ones = words.select(
+        "id", "line_no", F.transform("words", lambda w: F.xxhash64(w)).alias("ones"), F.greatest(F.size("words") - WIDTH + 1, F.lit(0)).alias("n")
     )
+    twos = ones.select("*", F.zip_with("ones", F.slice("ones", 2, F.size("ones")), _joined).alias("twos"))
+    fours = twos.select("*", F.zip_with("twos", F.slice("twos", 3, F.size("twos")), _joined).alias("fours"))
+    fives = F.slice(F.zip_with("fours", F.slice("ones", WIDTH, F.col("n")), _joined), 1, F.col("n"))
+    return fours.select("id", "line_no", F.xxhash64("ones").alias("key"), F.when(F.col("n") > 0, F.array_distinct(fives)).alias("tokens"))
 
 
 def _parity() -> F.Column:
@@ -122,7 +133,7 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", only_changed: bool = False) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line of the corpus.
 
-    Lines are compared as sets of five-word shingles, A-Z as a-z; similarity
+    Lines are compared as sets of five-word shingles in lower case; similarity
     counts from 0.8. Earlier means a smaller id, or the same document further
     up. Lines of fewer than five words are too short to tell a copy from
     chance and always stay. All columns and rows are kept, and null and empty
