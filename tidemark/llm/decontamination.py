@@ -36,7 +36,7 @@ IN_ORDER, IN_ORDER_WITH_ANSWER, ANSWER_IN_ORDER = 0.7, 0.5, 0.8
 # Benchmark passages searched for in one scan of the documents.
 PASSAGES_PER_SCAN = 20_000
 SLAB = 512
-SCAN_BYTES = 1 << 18  # text scanned at a time, so that its vectors stay in the processor's cache
+SCAN_BYTES = 1 << 18  # text read at a time, so that its vectors stay in the processor's cache; they take hundreds of bytes a word
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -69,7 +69,7 @@ def _windows(words: Words, meaning: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(FEATURES, np.int64)
     for batch in batches:
-        for _, data, offsets in text_chunks(batch.column(0)):
+        for _, data, offsets in text_chunks(batch.column(0), SCAN_BYTES):
             total += np.bincount(_features(find_words(data, offsets, LETTERS)), minlength=FEATURES)
     yield pa.RecordBatch.from_pydict({"feature": np.arange(FEATURES), "n": total})
 
@@ -81,7 +81,7 @@ def _gram_times(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES, width))
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0)):
+            for _, data, offsets in text_chunks(batch.column(0), SCAN_BYTES):
                 words = find_words(data, offsets, LETTERS)
                 if not len(words.rows):
                     continue
