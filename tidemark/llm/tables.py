@@ -13,6 +13,9 @@ from tidemark.storage import remove_run_folder
 
 # A list of ids up to this many rows (16 bytes each) is sent to every executor; a longer one is shuffled.
 BROADCAST_IDS = 250_000
+# Rows of an Arrow batch, at most. Batches lie outside the memory that Spark manages, and documents are long rows.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,7 +60,13 @@ def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str = "left_semi", mo
 
 
 def map_arrow(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
-    """``df`` through ``work``, which yields dictionaries of equally long columns for each Arrow batch."""
+    """``df`` through ``work``, which yields dictionaries of equally long columns for each Arrow batch.
+
+    Holds the session's Arrow batches to ``BATCH_ROWS`` rows from then on; a smaller setting stays.
+    """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, BATCH_ROWS)
     spark_schema = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
 
