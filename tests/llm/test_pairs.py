@@ -62,14 +62,11 @@ def test_jaccard_threshold_is_met_exactly(spark, size):
 
 
 def test_repeated_lines_equal_brute_force(docs):
-    def words(line):
-        return [w for w in re.split(r"[ \t\r\x0b\x0c]+", line.lower()) if w]
-
     kept, expected = [], {}
     for k, text in enumerate(made_up_texts()):
         lines = []
         for line in [] if text is None else text.split("\n"):
-            shingles = shingle_set(line) if len(words(line)) >= 5 else frozenset()
+            shingles = shingle_set(line)
             if not any(similar(shingles, other) for other in kept):
                 lines.append(line)
             if shingles:
@@ -80,6 +77,12 @@ def test_repeated_lines_equal_brute_force(docs):
     assert {r["doc_id"]: r["text"] for r in result.collect()} == expected
 
 
+def test_short_lines_that_repeat_are_removed(spark):
+    rows = [(1, "First text.\n\nAll rights reserved."), (2, "Second text.\n\nALL  rights reserved.\nAll rights"), (3, "All rights reserved.")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "Second text.\n\nAll rights", 3: ""}
+
+
 def test_repeated_passage_goes_from_later_documents_only(spark):
     passage = " ".join(f"The {n} sentence of this passage has seven words." for n in ("first", "second", "third", "fourth", "fifth", "sixth"))
     rows = [(1, "Before it. " + passage + " After it."), (2, None), (3, "Another start. " + passage + " Another end."), (4, "Nothing repeated here."), (5, "")]

@@ -6,7 +6,9 @@ of their rarest tokens, so only lines that share such a token are compared, and
 only if their lengths and the token's places leave room for enough overlap.
 Every line that is similar to an earlier one is removed. Within a shared token
 each line is first compared with the earliest one; only lines not removed by
-that are compared with the others.
+that are compared with the others. A line of fewer than five words has its whole
+word sequence as its only token. Only its exact repeats share that, and those
+have the same key, so such lines need no comparing.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def _joined(left: F.Column, right: F.Column) -> F.Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """(id, line_no, key, tokens) of every line; tokens are null for lines of fewer than WIDTH words.
+    """(id, line_no, key, tokens) of every line; tokens are null for lines of fewer than WIDTH words, keys for lines without words.
 
     A shingle's hash is built from its words' hashes in three steps: of pairs, of
     fours and of fives. Each step reads two arrays
@@ -48,7 +50,8 @@ def _lines(texts: DataFrame) -> DataFrame:
     twos = ones.select("*", F.zip_with("ones", F.slice("ones", 2, F.size("ones")), _joined).alias("twos"))
     fours = twos.select("*", F.zip_with("twos", F.slice("twos", 3, F.size("twos")), _joined).alias("fours"))
     fives = F.slice(F.zip_with("fours", F.slice("ones", WIDTH, F.col("n")), _joined), 1, F.col("n"))
-    return fours.select("id", "line_no", F.xxhash64("ones").alias("key"), F.when(F.col("n") > 0, F.array_distinct(fives)).alias("tokens"))
+    key = F.when(F.size("ones") > 0, F.xxhash64("ones"))
+    return fours.select("id", "line_no", key.alias("key"), F.when(F.col("n") > 0, F.array_distinct(fives)).alias("tokens"))
 
 
 def _parity() -> F.Column:
@@ -96,8 +99,9 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     """(id, line_numbers) of the lines that repeat an earlier one; see ``remove_repeated_lines``."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    lines = scratch.write(_lines(texts)).where("tokens is not null")
-    firsts = lines.select("id", "line_no", "key", _parity().alias("parity")).groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("parity").alias("parity"))
+    every = scratch.write(_lines(texts)).where("key is not null")
+    lines = every.where("tokens is not null")
+    firsts = every.select("id", "line_no", "key", _parity().alias("parity")).groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("parity").alias("parity"))
     firsts = scratch.write(firsts)
 
     classes = F.split(F.lit(",".join(map(str, _rarity(lines)))), ",").cast("array<long>")
@@ -125,7 +129,7 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     removed = removed.unionByName(_matched(rest.select("x_key", "y_key").distinct(), lines, scratch)).withColumn("similar", F.lit(True))
 
     repeats = scratch.write(firsts.join(removed, "key", "left").where("copies > 1 or similar"))
-    found = join_ids(lines.select("key", "id", "line_no"), repeats, "key", "inner")
+    found = join_ids(every.select("key", "id", "line_no"), repeats, "key", "inner")
     found = found.where("similar or id <> first.id or line_no <> first.line_no")
     return found.groupBy("id").agg(F.collect_set("line_no").alias("line_numbers"))
 
@@ -135,11 +139,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Lines are compared as sets of five-word shingles in lower case; similarity
     counts from 0.8. Earlier means a smaller id, or the same document further
-    up. Lines of fewer than five words are too short to tell a copy from
-    chance and always stay. All columns and rows are kept, and null and empty
-    texts as they are; a document may end up empty. Ids must be unique; a row
-    with a null id is neither changed nor compared. ``only_changed`` returns
-    the changed documents alone, with n_removed added.
+    up. Lines of fewer than five words go if they repeat an earlier line word
+    for word; lines without words stay. All columns and rows are kept, and null
+    and empty texts as they are; a document may end up empty. Ids must be
+    unique; a row with a null id is neither changed nor compared.
+    ``only_changed`` returns the changed documents alone, with n_removed added.
     """
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         ranges = repeated_lines(docs, scratch, id_col, text_col)
