@@ -90,6 +90,15 @@ def test_repeated_passage_goes_from_later_documents_only(spark):
     assert [(r["doc_id"], r["text"], r["n_removed"], r["first_ids"]) for r in got] == [(3, "Another start. Another end.", 6, [1])]
 
 
+@pytest.mark.parametrize("lengths", [(45, 10), (10, 45), (45, 3, 3), (8, 8, 8, 2, 2), (5, 50, 5), (2, 2, 30, 2, 2)])
+def test_repeated_passage_goes_with_both_ends(spark, lengths):
+    sentences = [" ".join(f"s{k}w{n}" for n in range(length)) + "." for k, length in enumerate(lengths)]
+    passage = " ".join(sentences)
+    rows = [(1, "Before it. " + passage + " After it."), (2, "Another start. " + passage + " Another end.")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["text"], r["n_removed"]) for r in got] == [(2, "Another start. Another end.", len(lengths))]
+
+
 def test_license_statements(spark):
     rows = [
         (1, "Intro text.\nThis work is LICENSED under the GNU General-Public License, version 3."),

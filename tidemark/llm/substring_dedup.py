@@ -1,10 +1,11 @@
 """Removal of passages that repeat an earlier passage, found as runs of consecutive sentences.
 
-Every sentence starts a span: the shortest run from there of three sentences
-and 20 words, or of 40 words if that comes first. Spans are hashed and counted
-over the whole corpus. Of each repeated span the first place (least document id,
-then position) stays; sentences covered by any other place are removed. Spans
-overlap, so a long passage is covered whole.
+Every sentence starts a span and ends one: the shortest run from there, or up to
+there, of three sentences and 20 words, or of 40 words if that comes first.
+Spans are hashed and counted over the whole corpus. Of each repeated span the
+first place (least document id, then position) stays; sentences covered by any
+other place are removed. Spans overlap and reach both ends of a repeated
+passage, so a passage that is long enough for one is covered whole.
 """
 
 from __future__ import annotations
@@ -52,9 +53,14 @@ def _spans(batch: pa.RecordBatch) -> Iterator[dict]:
         here = np.arange(count)
         several = np.maximum(here + SENTENCES, np.searchsorted(bounds, starts + LEAST_WORDS))
         stops = np.minimum(several, np.searchsorted(bounds, starts + ENOUGH_WORDS))
-        text_end = np.searchsorted(rows, rows, "right")
-        whole = stops <= text_end
-        here, stops = here[whole], stops[whole]
+        whole = stops <= np.searchsorted(rows, rows, "right")
+        ends = here + 1
+        several = np.minimum(ends - SENTENCES, np.searchsorted(bounds, bounds[ends] - LEAST_WORDS, "right") - 1)
+        begins = np.maximum(several, np.searchsorted(bounds, bounds[ends] - ENOUGH_WORDS, "right") - 1)
+        reached = begins >= np.searchsorted(rows, rows)
+        # Many spans are the shortest from both sides; each place counts once.
+        places = np.concatenate((here[whole] * (count + 1) + stops[whole], begins[reached] * (count + 1) + ends[reached]))
+        here, stops = np.divmod(np.unique(places), count + 1)
         sums = np.zeros(total + 1, np.uint64)
         np.cumsum(words.hashes * powers(_STEP, total), dtype=np.uint64, out=sums[1:])
         begin, end = bounds[here], bounds[stops]
