@@ -116,6 +116,20 @@ def test_license_statements(spark):
     assert got[5][1:] == (0, None, None, "", "", 0.0)
 
 
+def test_license_notices_across_lines(spark):
+    permission = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split()
+    rows = [
+        (1, " * Permission is hereby granted, free of charge, to any person obtaining\n * a copy of this software and associated files"),
+        (2, "x " * 500 + "\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted" + " y" * 500),
+        (3, "you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General\nPublic License"),
+        (4, " ".join(word + " x" * 30 for word in permission)),
+        (5, " x ".join(permission)),
+    ]
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in license_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # The notice of the LGPL holds every word of the GPL's.
+    assert got == {1: ("mit", 1.0), 2: ("bsd", 1.0), 3: ("gpl,lgpl", 1.0), 4: ("", 0.0), 5: ("mit", 1.0)}
+
+
 def test_cosine_components_equal_brute_force(spark):
     rows = [(k, [math.cos(k * k / 9), math.sin(k * k / 9), 0.1 * (k % 3)]) for k in range(40)]
     rows += [(50, rows[3][1]), (51, rows[3][1]), (52, None), (53, []), (54, [0.0, 0.0, 0.0]), (55, [1.0, None, 0.0]), (56, [math.nan, 1.0, 0.0]), (57, [1.0, 0.0])]

@@ -1,10 +1,12 @@
 """Licence statements in documents, in built-in expressions only.
 
 Two ways of finding them come together. Fixed phrases are located word by word.
-And an exact set-similarity join compares every line with the words of known
-licence notices: words are ordered by their frequency in the corpus, a line
-must hold one of a notice's rarest words to be a candidate, and the number of
-its words and the place of the shared one must leave room for enough overlap.
+And an exact set-similarity join compares blocks of text with the words of known
+licence notices. A block is any run of words twice as long as the notice, across
+line ends, so wrapped notices and some words in between do not matter. Words are
+ordered by their frequency in the corpus. A block must hold one of a notice's
+rarest words to be similar, so only blocks around those are looked at, and only
+in texts that hold enough of the notice's words at all.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import Scratch, read_corpus
+from tidemark.llm.tables import Scratch, join_ids, read_corpus
 
 # Runs of characters that separate words: all of ASCII but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,6 +46,7 @@ NOTICES = [
     ("cc0", "to the extent possible under law the author has waived all copyright and related rights to this work"),
 ]
 CONTAINMENT = 0.9
+BLOCK = 2  # a block's words for each word of the notice
 
 
 def _phrase_starts(phrase: str) -> F.Column:
@@ -74,34 +77,39 @@ def _phrases(texts: DataFrame, phrases: dict[str, str], scratch: Scratch) -> Dat
 
 
 def _notices(texts: DataFrame, notices: list[tuple[str, str]], containment: float, scratch: Scratch) -> DataFrame:
-    """(row, found, score) of the texts with a line that holds at least ``containment`` of a notice's words."""
+    """(row, found, score) of the texts with a block that holds at least ``containment`` of a notice's words."""
     spark = texts.sparkSession
     vocabulary = F.array(*map(F.lit, sorted({w for _, notice in notices for w in notice.split()})))
-    lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     shortest = min(math.ceil(containment * len(set(notice.split()))) for _, notice in notices)
-    lines = lines.select("row", "line_no", F.array_intersect(F.split("line", SEPARATORS), vocabulary).alias("words"))
-    lines = scratch.write(lines).where(F.size("words") >= shortest)
-    counts = {r["word"]: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    held = texts.select("row", F.array_intersect(F.split("text", SEPARATORS), vocabulary).alias("words"))
+    held = scratch.write(held.where(F.size("words") >= shortest))
+    counts = {r["word"]: r["count"] for r in held.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
 
-    def rarest_first(words: set[str]) -> list[str]:
-        return sorted(words, key=lambda w: (counts.get(w, 0), w))
-
-    order = rarest_first({w for _, notice in notices for w in notice.split()})
-    prefixes = []
+    candidates = []
     for label, notice in notices:
-        words = rarest_first(set(notice.split()))
+        words = sorted(set(notice.split()), key=lambda w: (counts.get(w, 0), w))
         needed = math.ceil(containment * len(words))
-        prefixes += [(word, place, label, words, needed) for place, word in enumerate(words[: len(words) - needed + 1])]
-    schema = "word string, place int, label string, notice array<string>, needed int"
-    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))
-    rows = lines.select("row", ordered.alias("words")).select("row", "words", F.posexplode("words").alias("at", "word"))
+        candidates.append((label, words, words[: len(words) - needed + 1], needed, BLOCK * len(notice.split())))
+    schema = "label string, notice array<string>, rarest array<string>, needed int, span int"
     # The notices are an argument, a few hundred rows at most.
-    pairs = rows.join(F.broadcast(spark.createDataFrame(prefixes, schema)), "word")
-    room = F.least("at", "place") + F.least(F.size("words") - F.col("at"), F.size("notice") - F.col("place"))
-    pairs = pairs.where((F.size("words") >= F.col("needed")) & (room >= F.col("needed")))
-    common = F.size(F.array_intersect("words", "notice"))
-    pairs = pairs.select("row", "label", "needed", common.alias("common"), (common / F.size("notice")).alias("score"))
-    return pairs.where("common >= needed").groupBy("row").agg(F.collect_set("label").alias("found"), F.max("score").alias("score"))
+    known = F.broadcast(spark.createDataFrame([(word, *c) for c in candidates for word in c[2]], f"word string, {schema}"))
+    pairs = held.select("row", "words", F.explode("words").alias("word")).join(known, "word")
+    pairs = pairs.where(F.size(F.array_intersect("words", "notice")) >= F.col("needed"))
+    pairs = scratch.write(pairs.groupBy("row").agg(F.collect_set(F.struct("label", "notice", "rarest", "needed", "span")).alias("notices")))
+
+    # Split once for each text, before the notices fan out.
+    blocks = join_ids(texts.select("row", "text"), pairs, "row", "inner").select("row", "notices", F.array_remove(F.split("text", SEPARATORS), "").alias("words"))
+    blocks = scratch.write(blocks).select("row", "words", F.explode("notices").alias("n")).select("row", "words", "n.*")
+    places = F.filter(F.transform("words", lambda w, k: F.when(F.array_contains("rarest", w), k)), lambda k: k.isNotNull())
+    blocks = blocks.select("*", F.explode(places).alias("place"))
+    # Every block with the rare word lies in these words.
+    first = F.greatest(F.col("place") - F.col("span") + 1, F.lit(0))
+    around = F.slice("words", first + 1, F.col("place") - first + F.col("span"))
+    blocks = blocks.select("row", "label", "notice", "needed", "span", (F.col("place") - first).alias("last"), around.alias("around"))
+    blocks = blocks.where(F.size(F.array_intersect("around", "notice")) >= F.col("needed"))
+    common = F.array_max(F.transform(F.sequence(F.lit(1), F.col("last") + 1), lambda k: F.size(F.array_intersect(F.slice("around", k, F.col("span")), F.col("notice")))))
+    found = blocks.select("row", "label", "needed", common.alias("common"), (common / F.size("notice")).alias("score"))
+    return found.where("common >= needed").groupBy("row").agg(F.collect_set("label").alias("found"), F.max("score").alias("score"))
 
 
 def license_statements(
@@ -117,7 +125,7 @@ def license_statements(
     ``n_base`` counts the places of all ``phrases``; ``first_word`` and
     ``last_word`` are the first and last place (words from 0), null without
     any. ``labels`` adds those of the ``notices`` found. ``score`` is 1 with a
-    phrase, else the largest share of a notice's words in one line, and 0
+    phrase, else the largest share of a notice's words in one block, and 0
     without a finding. Null texts count as empty. Rows keep repeated and null ids.
     """
     text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), UPPER, LOWER)
