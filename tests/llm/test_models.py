@@ -104,6 +104,18 @@ def test_benchmark_passage_is_found_verbatim_and_changed(spark):
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, benchmark).collect()} == {(10, 3), (20, 8)}
 
 
+def test_benchmark_passages_of_every_length_are_found(spark):
+    rng = random.Random(12)
+    known = sentence(rng, 4000).lower().strip(".").split()
+    often = [1 / (k + 3) for k in range(len(known))]
+    lengths = [length for length in (10, 15, 18, 24, 33, 48) for _ in range(50)]
+    items = [" ".join(rng.choices(known, often, k=length)) for length in lengths]
+    texts = [" ".join([*rng.choices(known, often, k=rng.randrange(40, 200)), item, *rng.choices(known, often, k=150)]) for item in items]
+    leaks = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {r["doc_id"] for r in leaks.where("doc_id = item_id and share = 1").collect()}
+    assert [lengths[k] for k in range(len(items)) if k not in found] == []
+
+
 def test_toxicity_is_learned_from_labels_outside_the_held_out_fifth(spark):
     """The abusive words are made up for the test."""
     rng = random.Random(4)

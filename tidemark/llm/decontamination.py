@@ -1,6 +1,7 @@
 """Benchmark passages in training documents, found by latent semantic retrieval.
 
-Documents are read as overlapping windows of words with TF-IDF weights. A
+Documents are read as overlapping windows of words with TF-IDF weights, in several
+lengths, so that a short passage is compared with short windows. A
 randomised singular value decomposition, computed in distributed passes over a
 sample of documents, gives the leading latent directions. They hold language and
 style rather than content and would outweigh it, so they are scaled down to the
@@ -26,12 +27,14 @@ from tidemark.llm.words import Words, find_words, text_chunks
 
 FEATURES = 1 << 15
 LATENT = 48  # directions that are scaled down
-DIRECTIONS = 48  # directions that are kept
+DIRECTIONS = 96  # directions that are kept
 # Documents that the directions are fitted on, at most. Word frequencies are counted over all.
 SAMPLE_DOCUMENTS = 5_000
-STEP = 32  # a window is two steps long
+ROW = 32  # words of a text that the directions are fitted on as one row
+# Words of a window; a new one starts every half window. A passage is compared with the shortest that are as long as itself.
+WINDOWS = (16, 32, 64)
 PASSAGE = 48  # longer benchmark texts are searched for in pieces of this many words
-LEAST_COSINE = 0.4
+LEAST_COSINE = 0.3
 IN_ORDER, IN_ORDER_WITH_ANSWER, ANSWER_IN_ORDER = 0.7, 0.5, 0.8
 # Benchmark passages searched for in one scan of the documents.
 PASSAGES_PER_SCAN = 20_000
@@ -46,24 +49,30 @@ def _features(words: Words) -> np.ndarray:
     return (words.hashes % np.uint64(FEATURES)).astype(np.int64)
 
 
-def _steps(words: Words) -> np.ndarray:
-    """First word of every step; a text's last step may be shorter."""
+def _steps(words: Words, length: int) -> np.ndarray:
+    """First word of every step of ``length`` words; a text's last step may be shorter."""
     starts = np.flatnonzero(np.diff(words.rows, prepend=-1))
     position = np.arange(len(words.rows)) - np.repeat(starts, np.diff(np.append(starts, len(words.rows))))
-    return np.flatnonzero(position % STEP == 0)
+    return np.flatnonzero(position % length == 0)
 
 
-def _windows(words: Words, meaning: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(first words, unit vectors) of the windows, one starting at each step."""
-    steps = _steps(words)
-    # Every step has STEP places; those past its end point at a last row of zeros.
-    places = np.full(len(steps) * STEP, FEATURES)
+def _windows(words: Words, meaning: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(first words, unit vectors) of the windows of each length in ``WINDOWS``. A window is two steps long."""
+    step = WINDOWS[0] // 2
+    steps = _steps(words, step)
+    # Every step has as many places; those past its end point at a last row of zeros.
+    places = np.full(len(steps) * step, FEATURES)
     number = np.repeat(np.arange(len(steps)), np.diff(np.append(steps, len(words.rows))))
-    places[number * STEP + np.arange(len(number)) - steps[number]] = _features(words)
-    sums = meaning[places].reshape(len(steps), STEP, -1).sum(axis=1)
-    same = words.rows[steps[:-1]] == words.rows[steps[1:]]
-    sums[:-1][same] += sums[1:][same]
-    return steps, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    places[number * step + np.arange(len(number)) - steps[number]] = _features(words)
+    sums = meaning[places].reshape(len(steps), step, -1).sum(axis=1)
+    for _ in WINDOWS:
+        same = words.rows[steps[:-1]] == words.rows[steps[1:]]
+        sums[:-1][same] += sums[1:][same]
+        yield steps, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        # Every second window is a step of the windows twice as long.
+        step *= 2
+        longer = np.isin(steps, _steps(words, step), assume_unique=True)
+        steps, sums = steps[longer], sums[longer]
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +94,7 @@ def _gram_times(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np
                 words = find_words(data, offsets, LETTERS)
                 if not len(words.rows):
                     continue
-                steps, features = _steps(words), _features(words)
+                steps, features = _steps(words, ROW), _features(words)
                 lengths = np.diff(np.append(steps, len(features)))
                 scale = np.sqrt(np.add.reduceat(weights[features] ** 2, steps))
                 projected = np.add.reduceat(weights[features, None] * basis[features], steps, axis=0) / scale[:, None] ** 2
@@ -160,29 +169,32 @@ def _passages(items: list[tuple[object, str]], meaning: np.ndarray) -> tuple[lis
 
 def _search(passages: list[tuple], vectors: np.ndarray, meaning: np.ndarray):
     prepared = [(item, len(words), _bit_places(words), len(answer), _bit_places(answer)) for item, words, answer in passages]
+    sizes = np.searchsorted(WINDOWS[:-1], [len(words) for _, words, _ in passages])
+    chosen = [np.flatnonzero(sizes == k) for k in range(len(WINDOWS))]
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         for first, data, offsets in text_chunks(batch.column(1), SCAN_BYTES):
             words = find_words(data, offsets, LETTERS)
             if not len(words.rows):
                 continue
-            steps, windows = _windows(words, meaning)
-            ends = np.searchsorted(words.rows, words.rows[steps], "right")
-            begins = np.searchsorted(words.rows, words.rows[steps])
             found: dict[str, list] = {k: [] for k in ("id", "item", "share", "cosine", "word")}
-            cosines = windows @ vectors.T
-            for window, passage in zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE))):
-                item, length, places, answer_length, answer_places = prepared[passage]
-                low, high = max(steps[window] - STEP // 2, begins[window]), min(steps[window] + 5 * STEP // 2, ends[window])
-                text = words.hashes[low:high].tolist()
-                if sum(word in places for word in text) < IN_ORDER_WITH_ANSWER * length:
-                    continue
-                share = in_order(places, length, text) / length
-                answered = answer_length and in_order(answer_places, answer_length, text) >= ANSWER_IN_ORDER * answer_length
-                if share >= IN_ORDER or (share >= IN_ORDER_WITH_ANSWER and answered):
-                    row = batch.column(0)[first + int(words.rows[steps[window]])].as_py(), item, share, float(cosines[window, passage]), int(low - begins[window])
-                    for column, value in zip(found.values(), row):
-                        column.append(value)
+            for length, numbers, (steps, windows) in zip(WINDOWS, chosen, _windows(words, meaning)):
+                ends = np.searchsorted(words.rows, words.rows[steps], "right")
+                begins = np.searchsorted(words.rows, words.rows[steps])
+                cosines = windows @ vectors[numbers].T
+                for window, column in zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE))):
+                    item, size, places, answer_size, answer_places = prepared[numbers[column]]
+                    middle = steps[window] + length // 2
+                    low, high = max(middle - PASSAGE, begins[window]), min(middle + PASSAGE, ends[window])
+                    text = words.hashes[low:high].tolist()
+                    if sum(word in places for word in text) < IN_ORDER_WITH_ANSWER * size:
+                        continue
+                    share = in_order(places, size, text) / size
+                    answered = answer_size and in_order(answer_places, answer_size, text) >= ANSWER_IN_ORDER * answer_size
+                    if share >= IN_ORDER or (share >= IN_ORDER_WITH_ANSWER and answered):
+                        row = batch.column(0)[first + int(words.rows[steps[window]])].as_py(), item, share, float(cosines[window, column]), int(low - begins[window])
+                        for values, value in zip(found.values(), row):
+                            values.append(value)
             if found["id"]:
                 yield found
 
