@@ -116,6 +116,19 @@ def test_benchmark_passages_of_every_length_are_found(spark):
     assert [lengths[k] for k in range(len(items)) if k not in found] == []
 
 
+def test_changed_benchmark_texts_of_every_length_are_found_by_their_answer(spark):
+    rng = random.Random(13)
+    items, texts = [], []
+    for length in (30, 49, 60, 71, 100, 119, 150):
+        question, answer = sentence(rng, length - 8), sentence(rng, 8)
+        # Two of five words are changed, evenly, so that no piece reaches the share that does without the answer.
+        changed = " ".join("other" if k % 5 in (1, 3) else word for k, word in enumerate(question.split(" ")))
+        items.append(f"{question} {answer}")
+        texts += [" ".join([sentence(rng, 90), changed, end, sentence(rng, 90)]) for end in (answer, sentence(rng, 8))]
+    leaks = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(2 * k, k) for k in range(len(items))}
+
+
 def test_toxicity_is_learned_from_labels_outside_the_held_out_fifth(spark):
     """The abusive words are made up for the test."""
     rng = random.Random(4)

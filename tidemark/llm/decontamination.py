@@ -9,7 +9,7 @@ strength of the last of them before everything is projected on a few random
 directions. There, windows whose cosine with a benchmark passage is high enough
 are candidates. A candidate counts
 as a leak if the passage's words occur in it in order: most of them, or half of
-them and the answer, which is the passage's last sentence. So paraphrases with
+them and the answer, which is the benchmark text's last sentence. So paraphrases with
 changed or inserted words are found as well.
 """
 
@@ -33,7 +33,7 @@ SAMPLE_DOCUMENTS = 5_000
 ROW = 32  # words of a text that the directions are fitted on as one row
 # Words of a window; a new one starts every half window. A passage is compared with the shortest that are as long as itself.
 WINDOWS = (16, 32, 64)
-PASSAGE = 48  # longer benchmark texts are searched for in pieces of this many words
+PASSAGE = 48  # longer benchmark texts are searched for in equal pieces of up to this many words
 LEAST_COSINE = 0.3
 IN_ORDER, IN_ORDER_WITH_ANSWER, ANSWER_IN_ORDER = 0.7, 0.5, 0.8
 # Benchmark passages searched for in one scan of the documents.
@@ -149,7 +149,7 @@ def _bit_places(words: list[int]) -> dict[int, int]:
 
 
 def _passages(items: list[tuple[object, str]], meaning: np.ndarray) -> tuple[list[tuple], np.ndarray]:
-    """Benchmark texts as passages (item, words, answer words) and their unit vectors."""
+    """Benchmark texts as passages (item, words, answer words, number of words that follow in the text) and their unit vectors."""
     passages, vectors = [], []
     for item, text in items:
         data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
@@ -157,19 +157,25 @@ def _passages(items: list[tuple[object, str]], meaning: np.ndarray) -> tuple[lis
         closing = max(text.rstrip(" .!?\n").rfind(stop) for stop in ".!?\n") + 1
         answer = np.searchsorted(words.starts, len(text[:closing].encode("utf-8", "replace")))
         hashes = words.hashes.tolist()
-        for low in range(0, len(hashes), PASSAGE):
-            part = hashes[low : low + PASSAGE]
-            if low and len(part) < PASSAGE // 2:
-                continue
-            vector = meaning[_features(words)[low : low + PASSAGE]].sum(axis=0)
-            passages.append((item, part, hashes[answer:] if low + PASSAGE >= len(hashes) else []))
+        pieces = -(-len(hashes) // PASSAGE)
+        bounds = [len(hashes) * k // pieces for k in range(pieces + 1)] if pieces else []
+        for low, high in zip(bounds, bounds[1:]):
+            vector = meaning[_features(words)[low:high]].sum(axis=0)
+            passages.append((item, hashes[low:high], hashes[answer:], len(hashes) - high))
             vectors.append(vector / max(np.linalg.norm(vector), 1e-9))
     return passages, np.array(vectors, np.float32).reshape(-1, DIRECTIONS)
 
 
+def _answered(places: dict[int, int], length: int, words: list[int]) -> bool:
+    """Whether most of an answer stands in order in one stretch of ``words``; stretches overlap by half."""
+    stretch = 2 * max(PASSAGE, length)
+    starts = range(0, max(len(words) - stretch // 2, 1), stretch // 2)
+    return length > 0 and any(in_order(places, length, words[k : k + stretch]) >= ANSWER_IN_ORDER * length for k in starts)
+
+
 def _search(passages: list[tuple], vectors: np.ndarray, meaning: np.ndarray):
-    prepared = [(item, len(words), _bit_places(words), len(answer), _bit_places(answer)) for item, words, answer in passages]
-    sizes = np.searchsorted(WINDOWS[:-1], [len(words) for _, words, _ in passages])
+    prepared = [(item, len(words), _bit_places(words), len(answer), _bit_places(answer), rest) for item, words, answer, rest in passages]
+    sizes = np.searchsorted(WINDOWS[:-1], [len(words) for _, words, _, _ in passages])
     chosen = [np.flatnonzero(sizes == k) for k in range(len(WINDOWS))]
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -183,15 +189,17 @@ def _search(passages: list[tuple], vectors: np.ndarray, meaning: np.ndarray):
                 begins = np.searchsorted(words.rows, words.rows[steps])
                 cosines = windows @ vectors[numbers].T
                 for window, column in zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE))):
-                    item, size, places, answer_size, answer_places = prepared[numbers[column]]
+                    item, size, places, answer_size, answer_places, rest = prepared[numbers[column]]
                     middle = steps[window] + length // 2
                     low, high = max(middle - PASSAGE, begins[window]), min(middle + PASSAGE, ends[window])
                     text = words.hashes[low:high].tolist()
                     if sum(word in places for word in text) < IN_ORDER_WITH_ANSWER * size:
                         continue
                     share = in_order(places, size, text) / size
-                    answered = answer_size and in_order(answer_places, answer_size, text) >= ANSWER_IN_ORDER * answer_size
-                    if share >= IN_ORDER or (share >= IN_ORDER_WITH_ANSWER and answered):
+                    if share < IN_ORDER_WITH_ANSWER:
+                        continue
+                    # The rest of the benchmark text may have grown to twice its length.
+                    if share >= IN_ORDER or _answered(answer_places, answer_size, words.hashes[low : min(middle + PASSAGE + 2 * rest, ends[window])].tolist()):
                         row = batch.column(0)[first + int(words.rows[steps[window]])].as_py(), item, share, float(cosines[window, column]), int(low - begins[window])
                         for values, value in zip(found.values(), row):
                             values.append(value)
