@@ -12,11 +12,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.conftest import made_up_texts, sentence
-from tidemark.llm.decontamination import benchmark_leaks
+from tidemark.llm.decontamination import FEATURES, LETTERS, ROW, _features, _gram_times, _meaning, benchmark_leaks
 from tidemark.llm.importance import kth_highest, resample
 from tidemark.llm.packing import closest_fill, fill_sequences, pack_documents, tokenizer_path
 from tidemark.llm.sharding import balanced_shards
 from tidemark.llm.toxicity import toxicity_scores
+from tidemark.llm.words import find_words
 
 
 def test_packed_pieces_put_together_give_every_document(docs):
@@ -129,6 +130,26 @@ def test_changed_benchmark_texts_of_every_length_are_found_by_their_answer(spark
     assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(2 * k, k) for k in range(len(items))}
 
 
+def test_directions_are_fitted_on_all_documents(spark, monkeypatch):
+    rng = random.Random(14)
+    texts = [sentence(rng, rng.randint(1, 80)) for _ in range(6000)]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    seen = []
+    monkeypatch.setattr("tidemark.llm.decontamination._gram_times", lambda fitted, weights, basis: seen.append(fitted.count()) or basis)
+    _meaning(docs.selectExpr("monotonically_increasing_id() id", "text"))
+    assert seen == [6000, 6000]
+
+    weights, basis = np.random.default_rng(1).uniform(1, 9, FEATURES), np.random.default_rng(2).normal(size=(FEATURES, 3))
+    expected = np.zeros((FEATURES, 3))
+    for text in texts[:50]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        features = _features(find_words(data, np.array([0, len(data)]), LETTERS))
+        for low in range(0, len(features), ROW):
+            row = np.bincount(features[low : low + ROW], minlength=FEATURES) * weights
+            expected += np.outer(row, row @ basis) / (weights[features[low : low + ROW]] ** 2).sum()
+    assert np.allclose(_gram_times(docs.limit(50), weights, basis), expected, atol=1e-4)
+
+
 def test_toxicity_is_learned_from_labels_outside_the_held_out_fifth(spark):
     """The abusive words are made up for the test."""
     rng = random.Random(4)

@@ -2,8 +2,8 @@
 
 Documents are read as overlapping windows of words with TF-IDF weights, in several
 lengths, so that a short passage is compared with short windows. A
-randomised singular value decomposition, computed in distributed passes over a
-sample of documents, gives the leading latent directions. They hold language and
+randomised singular value decomposition, computed in distributed passes over all
+documents, gives the leading latent directions. They hold language and
 style rather than content and would outweigh it, so they are scaled down to the
 strength of the last of them before everything is projected on a few random
 directions. There, windows whose cosine with a benchmark passage is high enough
@@ -28,8 +28,6 @@ from tidemark.llm.words import Words, find_words, text_chunks
 FEATURES = 1 << 15
 LATENT = 48  # directions that are scaled down
 DIRECTIONS = 96  # directions that are kept
-# Documents that the directions are fitted on, at most. Word frequencies are counted over all.
-SAMPLE_DOCUMENTS = 5_000
 ROW = 32  # words of a text that the directions are fitted on as one row
 # Words of a window; a new one starts every half window. A passage is compared with the shortest that are as long as itself.
 WINDOWS = (16, 32, 64)
@@ -83,12 +81,13 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"feature": np.arange(FEATURES), "n": total})
 
 
-def _gram_times(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times ``basis``, where A holds the sample's windows by features. Tasks add up their parts in slabs."""
+def _gram_times(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'A times ``basis``, where A holds the texts' rows of words by features. Tasks add up their parts in slabs."""
     width = basis.shape[1]
+    weighted = np.ascontiguousarray((weights[:, None] * basis).T)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, width))
+        total = np.zeros((width, FEATURES))
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0), SCAN_BYTES):
                 words = find_words(data, offsets, LETTERS)
@@ -96,35 +95,35 @@ def _gram_times(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np
                     continue
                 steps, features = _steps(words, ROW), _features(words)
                 lengths = np.diff(np.append(steps, len(features)))
-                scale = np.sqrt(np.add.reduceat(weights[features] ** 2, steps))
-                projected = np.add.reduceat(weights[features, None] * basis[features], steps, axis=0) / scale[:, None] ** 2
-                back = np.repeat(projected, lengths, axis=0) * weights[features, None]
+                squares = np.add.reduceat(weights[features] ** 2, steps)
+                # One direction at a time, so that its weights stay in the processor's cache.
                 for k in range(width):
-                    total[:, k] += np.bincount(features, back[:, k], FEATURES)
-        slabs = total.reshape(-1, SLAB * width)
+                    projected = np.add.reduceat(weighted[k].take(features), steps) / squares
+                    total[k] += np.bincount(features, np.repeat(projected, lengths), FEATURES)
+        slabs = np.ascontiguousarray((total * weights).T).reshape(-1, SLAB * width)
         yield pa.RecordBatch.from_pydict({"slab": np.arange(len(slabs)), "part": [s.tobytes() for s in slabs]})
 
     def add(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(p, float) for p in table["part"].to_pylist()]
         return pa.table({"slab": table["slab"][:1], "part": [np.sum(parts, axis=0).tobytes()]})
 
-    slabs = sample.mapInArrow(multiply, "slab long, part binary").groupBy("slab").applyInArrow(add, "slab long, part binary").collect()
+    # Every task returns a part of full size, so there are as many tasks as cores and not as many as files.
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    slabs = texts.mapInArrow(multiply, "slab long, part binary").groupBy("slab").applyInArrow(add, "slab long, part binary").collect()
     return np.concatenate([np.frombuffer(s["part"], float) for s in sorted(slabs, key=lambda s: s["slab"])]).reshape(FEATURES, width)
 
 
-def _meaning(texts: DataFrame, scratch: Scratch) -> np.ndarray:
+def _meaning(texts: DataFrame) -> np.ndarray:
     """Features by directions, and a row of zeros: what a word adds to its window's projection."""
     counts = np.zeros(FEATURES)
-    for feature, n in texts.select("text").mapInArrow(_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n")).collect():
+    texts = texts.select("text")
+    for feature, n in texts.mapInArrow(_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n")).collect():
         counts[feature] = n
     weights = np.log((counts.sum() + FEATURES) / (counts + 1))
-    sample = texts.where("id is not null").select("id", "text")
-    share = SAMPLE_DOCUMENTS / max(texts.count(), 1)
-    sample = scratch.write(sample.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))).select("text")
     random = np.random.default_rng(11)
     basis = np.linalg.qr(random.normal(size=(FEATURES, LATENT + 8)))[0]
-    basis = np.linalg.qr(_gram_times(sample, weights, basis))[0]
-    squares, turn = np.linalg.eigh(basis.T @ _gram_times(sample, weights, basis))
+    basis = np.linalg.qr(_gram_times(texts, weights, basis))[0]
+    squares, turn = np.linalg.eigh(basis.T @ _gram_times(texts, weights, basis))
     leading, strength = (basis @ turn)[:, ::-1][:, :LATENT], np.sqrt(np.maximum(squares[::-1][:LATENT], 1e-9))
     kept = random.normal(size=(FEATURES, DIRECTIONS))
     kept -= leading @ ((1 - strength[-1] / strength)[:, None] * (leading.T @ kept))
@@ -221,7 +220,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     schema = "id long, item long, share double, cosine double, word int"
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        meaning = _meaning(texts, scratch)
+        meaning = _meaning(texts)
         scans = items.count() // PASSAGES_PER_SCAN + 1
         leaks = docs.sparkSession.createDataFrame([], schema)
         for scan in range(scans):
