@@ -11,12 +11,13 @@ def print_reports(reports: DataFrame) -> None:
         print(row["report"], end="")
 
 
-def console_stream(df: DataFrame, checkpoint: str, output_mode: str = "append"):
-    """Start a streaming query that prints each micro-batch to the console."""
+def console_stream(df: DataFrame, checkpoint: str, output_mode: str = "append", rows: int = 1_000):
+    """Start a streaming query that prints each micro-batch to the console, up to ``rows`` rows of it."""
     return (
         df.writeStream.format("console")
         .outputMode(output_mode)
         .option("truncate", "false")
+        .option("numRows", rows)
         .option("checkpointLocation", checkpoint)
         .start()
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.parse import parse_access, parse_behavior
+from tidemark.sources.text import number_lines
 from tidemark.storage import has_data_files
 from tidemark.streaming.sinks import run_until_done, write_batch
 
@@ -41,8 +42,9 @@ def _landing_handler(landed: str, quarantine: str, landed_cols: list[str], quara
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            accepted = batch.where(F.col("reason").isNull()).select(*landed_cols)
-            rejected = batch.where(F.col("reason").isNotNull()).select(*quarantine_cols)
+            rows = number_lines(batch) if "block" in batch.columns else batch
+            accepted = rows.where(F.col("reason").isNull()).select(*landed_cols)
+            rejected = rows.where(F.col("reason").isNotNull()).select(*quarantine_cols)
             write_batch(_new_rows(accepted, landed, batch_id, key), landed, batch_id)
             write_batch(_new_rows(rejected, quarantine, batch_id, key), quarantine, batch_id)
         finally:
@@ -64,12 +66,17 @@ def run_ingest_behavior(feed: DataFrame, landed: str, quarantine: str, checkpoin
 
 
 def access_lines_stream(lines: DataFrame) -> DataFrame:
-    """Parsed log lines; rows without a line key are skipped."""
-    keyed = lines.where(F.col("log_file").isNotNull() & F.col("line_no").isNotNull())
-    return keyed.select("log_file", "line_no", "line", *parse_access("line"))
+    """Parsed log lines, from raw log files or a table of lines; the table's rows without a line key are skipped."""
+    place = "line_no" if "line_no" in lines.columns else "block"
+    keyed = lines.where(F.col("log_file").isNotNull() & F.col(place).isNotNull())
+    return keyed.select("log_file", place, "line", *parse_access("line"))
 
 
 def run_ingest_access_log(lines: DataFrame, landed: str, quarantine: str, checkpoint: str):
-    """Land typed requests and quarantine rejected lines, for all input available now."""
+    """Land typed requests and quarantine rejected lines, for all input available now.
+
+    ``lines`` is a stream of raw log files (``sources.text.stream_log_files``),
+    whose lines are numbered here, or of a table of numbered lines.
+    """
     handler = _landing_handler(landed, quarantine, ACCESS_LANDED, ACCESS_QUARANTINE, ["log_file", "line_no"])
     return run_until_done(access_lines_stream(lines), handler, checkpoint)
