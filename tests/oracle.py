@@ -11,10 +11,10 @@ import pandas as pd
 TABLES = ("behavior_feed", "access_lines", "login_events", "order_events", "placed_orders")
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, tables=TABLES) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con.execute(sql).df()
 

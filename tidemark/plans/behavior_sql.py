@@ -221,3 +221,16 @@ SELECT window_end, rank, item_id, cnt FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank FROM counts
 ) WHERE rank <= 3
 """
+
+LATE_PAGE_VIEWS_SQL = BEHAVIOR_PARSE_CTES + """
+, seen AS (
+    SELECT *, max(epoch_s) OVER (ORDER BY arrived, feed_part, log_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+    FROM accepted
+), windows AS (
+    SELECT s.*, (floor(s.epoch_s / 300)::BIGINT + r.k) * 300 AS end_s
+    FROM seen s, range(1, 13) AS r(k) WHERE s.behavior = 'pv'
+)
+SELECT feed_part, log_offset, arrived, item_id, to_timestamp(epoch_s) AS ts, count(*)::INTEGER AS windows_missed
+FROM windows WHERE end_s <= m GROUP BY ALL
+"""
