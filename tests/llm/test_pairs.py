@@ -116,6 +116,17 @@ def test_license_statements(spark):
     assert got[5][1:] == (0, None, None, "", "", 0.0)
 
 
+def test_license_labels_do_not_depend_on_the_order_of_rows(spark):
+    """Sorted and repartitioned tables may come in another order each time they are read."""
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"
+    rows = [(k, f"{'word ' * (k % 50)}{notice if k % 3 else 'nothing here'} {k}", k * 7919 % 301) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").repartition(7)
+    plain = {tuple(row) for row in license_statements(docs).collect()}
+    assert sum("mit" in row[6] for row in plain) == 200
+    for other in (docs.orderBy("n_chars"), docs.repartition(5, "n_chars"), docs.orderBy(F.desc("text"))):
+        assert {tuple(row) for row in license_statements(other).collect()} == plain
+
+
 def test_license_notices_across_lines(spark):
     permission = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split()
     rows = [

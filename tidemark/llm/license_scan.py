@@ -131,6 +131,7 @@ def license_statements(
     text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), UPPER, LOWER)
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
     with Scratch(docs.sparkSession, "licences") as scratch:
+        texts = scratch.write(texts)  # a row keeps its number, whatever order the input comes in next time
         base = scratch.write(_phrases(texts, phrases, scratch), keep=True)
         found = scratch.write(_notices(texts, notices, containment, scratch), keep=True)
     joined = base.join(found, "row", "left")
