@@ -21,8 +21,6 @@ from tidemark.llm.tables import Scratch, join_ids, map_arrow, read_corpus
 from tidemark.llm.words import Words, find_words, mix, powers, text_chunks
 
 SENTENCES, LEAST_WORDS, ENOUGH_WORDS = 3, 20, 40
-# Documents to clean are found by a broadcast of their ranges up to this many.
-BROADCAST_RANGES = 200_000
 
 _STEP = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_STEP, -1, 1 << 64)
@@ -115,7 +113,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             F.collect_set(F.struct("start", "stop")).alias("ranges"), F.array_sort(F.collect_set("first.id")).alias("first_ids")
         )
         ranges = scratch.write(ranges, keep=True)
-    found = join_ids(texts, ranges, "id", "inner", BROADCAST_RANGES).select("id", "text", "ranges", "first_ids")
+    # Ranges can be long lists, so only ids are sent to the texts; those few texts then meet their ranges by a shuffle.
+    found = join_ids(texts, ranges.select("id"), "id").join(ranges.hint("merge"), "id").select("id", "text", "ranges", "first_ids")
     cleaned = map_arrow(found, _without_ranges, "id long, text string, n_sentences int, n_removed int, first_ids array<long>")
     return cleaned.withColumnRenamed("id", id_col).withColumnRenamed("text", text_col)
 
