@@ -105,10 +105,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     with Scratch(docs.sparkSession, "passages") as scratch:
         spans = map_arrow(texts, _spans, "span long, id long, start int, stop int")
         repeated = scratch.write(spans.groupBy("span").count().where("count > 1").select("span"))
-        places = scratch.write(join_ids(spans, repeated, "span"))
+        # Both lists grow with the corpus, so they are joined by a shuffle at every size.
+        places = scratch.write(spans.join(repeated.hint("merge"), "span", "left_semi"))
         # Written before the join, so that Spark can split the places of a very common passage over tasks.
         first = scratch.write(places.groupBy("span").agg(F.min(F.struct("id", "start")).alias("first")))
-        later = join_ids(places, first, "span", "inner").where("id <> first.id or start <> first.start")
+        later = places.join(first.hint("merge"), "span").where("id <> first.id or start <> first.start")
         ranges = later.groupBy("id").agg(
             F.collect_set(F.struct("start", "stop")).alias("ranges"), F.array_sort(F.collect_set("first.id")).alias("first_ids")
         )
