@@ -64,6 +64,7 @@ JOBS = {
     # visitors and customers
     "order_status_by_customer": customers.order_status_by_customer,
     "timeout_revenue_daily": customers.timeout_revenue_daily,
+    "sliding_sales": customers.sliding_sales,
     "takeover_orders": customers.takeover_orders,
     "user_sessions": journeys.user_sessions,
     "next_items": journeys.next_items,

@@ -19,6 +19,13 @@ SELECT CAST(create_ts AS DATE) AS day, count(*) AS orders, count(*) FILTER (WHER
 FROM firsts LEFT JOIN placed_orders USING (order_id) GROUP BY 1
 """
 
+SLIDING_SALES_SQL = ORDER_STATUS_CTES + """
+, firsts AS (SELECT * FROM status QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY create_ts, create_seq) = 1)
+SELECT to_timestamp((floor(epoch(pay_ts) / 300)::BIGINT + r.k) * 300) AS window_end, count(*) AS sales,
+    coalesce(sum(amount_cents), 0)::BIGINT AS total_cents, avg(amount_cents) AS mean_cents, max(amount_cents) AS max_cents
+FROM firsts LEFT JOIN placed_orders USING (order_id), range(1, 13) AS r(k) WHERE status = 'success' GROUP BY 1
+"""
+
 TAKEOVER_ORDERS_SQL = "WITH guessed AS (" + FAIL_THEN_SUCCESS_SQL + """)
 , logins AS (SELECT user_id, success_seq, success_ts, success_ip, count(*) AS fails FROM guessed GROUP BY ALL)
 SELECT o.seq AS create_seq, o.order_id, customer_id, o.ts AS create_ts, amount_cents,
