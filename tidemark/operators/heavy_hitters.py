@@ -16,11 +16,11 @@ error is ranked above all others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS, seconds
-from tidemark.operators.windows import pane_index, top_n
+from tidemark.functions.time import seconds
+from tidemark.operators.windows import pane_index, sum_panes_to_windows, top_n
 
 
 def approx_sliding_top_n(
@@ -35,45 +35,30 @@ def approx_sliding_top_n(
 ) -> DataFrame:
     """``window_end, rank, key, cnt`` for the estimated top ``n`` keys of each sliding window.
 
-    One linear pass: pane counts (map-side combined), per-pane totals and
-    busiest key from a window over the pane, pruning, one fan-out of the kept
-    pane counts together with one slack row per pane (null key), and per
-    window the slack total added to each key's sum before ranking. No branch
-    of the plan reads the input twice.
+    Panes of fewer than ``1 / eps`` rows have nothing to prune. For the others
+    a small table holds the limit and the busiest key, so no task sorts a pane.
+    All keys of a window get the same slack, which cannot change their order:
+    it is added to the ranked keys only. Rows with a null key or time do not count.
     """
     size_s, slide_s = seconds(size), seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     per = size_s // slide_s
     panes = (
-        df.where(F.col(ts).isNotNull())
+        df.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
         .groupBy(pane_index(ts, slide_s).alias("_pane"), key)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    by_pane = Window.partitionBy("_pane")
-    busiest = by_pane.orderBy(F.col("_c").desc(), F.col(key).asc())
-    panes = panes.withColumn("_t", F.floor(F.sum("_c").over(by_pane) * F.lit(eps)).cast("long")).withColumn(
-        "_r", F.row_number().over(busiest)
+    dense = (
+        panes.groupBy("_pane")
+        .agg(F.floor(F.sum("_c") * F.lit(eps)).cast("long").alias("_t"), F.min(F.struct(-F.col("_c"), key))[key].alias("_busiest"))
+        .where("_t > 0")
     )
-    kept_value = F.struct(F.col(key).alias("k"), (F.col("_c") - F.col("_t")).alias("v"))
-    slack_value = F.struct(F.lit(None).cast(df.schema[key].dataType).alias("k"), F.col("_t").alias("v"))
-    contributions = F.when(F.col("_r") == 1, F.array(kept_value, slack_value)).otherwise(F.array(kept_value))
-    kept = panes.where((F.col("_c") > F.col("_t")) | (F.col("_r") == 1)).select(
-        "_pane", F.explode(contributions).alias("_x")
-    )
-    ends = F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per)).alias("_end")
-    summed = (
-        kept.select(ends, F.col("_x.k").alias(key), F.col("_x.v").alias("_v"))
-        .groupBy("_end", key)
-        .agg(F.sum("_v").alias("_s"))
-    )
-    by_window = Window.partitionBy("_end")
-    estimates = summed.withColumn("_slack", F.max(F.when(F.col(key).isNull(), F.col("_s"))).over(by_window))
-    estimates = estimates.where(F.col(key).isNotNull()).select(
-        F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias("window_end"),
-        key,
-        (F.col("_s") + F.coalesce("_slack", F.lit(0))).cast("long").alias(cnt),
-    )
-    return top_n(estimates, "window_end", [F.col(cnt).desc(), F.col(key).asc()], n).select(
-        "window_end", "rank", key, cnt
+    kept = panes.join(dense, "_pane", "left").where(
+        F.col("_t").isNull() | (F.col("_c") > F.col("_t")) | (F.col(key) == F.col("_busiest"))
     )
+    kept = kept.select("_pane", key, (F.col("_c") - F.coalesce("_t", F.lit(0))).alias("_v"))
+    counts = sum_panes_to_windows(kept, [key], "_v", per, slide_s, "_s")
+    slack = sum_panes_to_windows(dense, [], "_t", per, slide_s, "_slack")
+    ranked = top_n(counts, "window_end", [F.col("_s").desc(), F.col(key).asc()], n).join(slack, "window_end", "left")
+    return ranked.select("window_end", "rank", key, (F.col("_s") + F.coalesce("_slack", F.lit(0))).cast("long").alias(cnt))

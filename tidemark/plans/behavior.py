@@ -332,8 +332,10 @@ def hot_items_as_arrived(spark: SparkSession, data_dir: str, n: int = 3) -> Data
     rows = views.select("item_id", pane.alias("_pane"), first_open.alias("_open"))
     lo = F.when(F.col("_open").isNull(), F.col("_pane") + 1).otherwise(F.greatest(F.col("_pane") + 1, F.col("_open")))
     hi = F.col("_pane") + per
-    ends = rows.where(lo <= hi).select("item_id", F.explode(F.sequence(lo, hi)).alias("_end"))
-    counts = ends.groupBy("_end", "item_id").agg(F.count(F.lit(1)).alias("cnt")).select(
+    # Views of an item that reach the same windows are counted before they fan out.
+    spans = rows.where(lo <= hi).groupBy("item_id", lo.alias("_lo"), hi.alias("_hi")).agg(F.count(F.lit(1)).alias("_n"))
+    ends = spans.select("item_id", F.explode(F.sequence("_lo", "_hi")).alias("_end"), "_n")
+    counts = ends.groupBy("_end", "item_id").agg(F.sum("_n").alias("cnt")).select(
         F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias("window_end"), "item_id", "cnt"
     )
     return top_n(counts, "window_end", _rank_order("cnt", "item_id"), n).select("window_end", "rank", "item_id", "cnt")
