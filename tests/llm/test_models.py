@@ -137,7 +137,7 @@ def test_directions_are_fitted_on_all_documents(spark, monkeypatch):
     seen = []
     monkeypatch.setattr("tidemark.llm.decontamination._gram_times", lambda fitted, weights, basis: seen.append(fitted.count()) or basis)
     _meaning(docs.selectExpr("monotonically_increasing_id() id", "text"))
-    assert seen == [6000, 6000]
+    assert seen == [6000]
 
     weights, basis = np.random.default_rng(1).uniform(1, 9, FEATURES), np.random.default_rng(2).normal(size=(FEATURES, 3))
     expected = np.zeros((FEATURES, 3))

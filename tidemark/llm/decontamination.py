@@ -2,7 +2,7 @@
 
 Documents are read as overlapping windows of words with TF-IDF weights, in several
 lengths, so that a short passage is compared with short windows. A
-randomised singular value decomposition, computed in distributed passes over all
+randomised singular value decomposition, computed in a distributed pass over all
 documents, gives the leading latent directions. They hold language and
 style rather than content and would outweigh it, so they are scaled down to the
 strength of the last of them before everything is projected on a few random
@@ -27,6 +27,7 @@ from tidemark.llm.words import Words, find_words, text_chunks
 
 FEATURES = 1 << 15
 LATENT = 48  # directions that are scaled down
+SPARE = 32  # further random directions that sharpen the estimate of those
 DIRECTIONS = 96  # directions that are kept
 ROW = 32  # words of a text that the directions are fitted on as one row
 # Words of a window; a new one starts every half window. A passage is compared with the shortest that are as long as itself.
@@ -121,10 +122,16 @@ def _meaning(texts: DataFrame) -> np.ndarray:
         counts[feature] = n
     weights = np.log((counts.sum() + FEATURES) / (counts + 1))
     random = np.random.default_rng(11)
-    basis = np.linalg.qr(random.normal(size=(FEATURES, LATENT + 8)))[0]
-    basis = np.linalg.qr(_gram_times(texts, weights, basis))[0]
-    squares, turn = np.linalg.eigh(basis.T @ _gram_times(texts, weights, basis))
-    leading, strength = (basis @ turn)[:, ::-1][:, :LATENT], np.sqrt(np.maximum(squares[::-1][:LATENT], 1e-9))
+    basis = np.linalg.qr(random.normal(size=(FEATURES, LATENT + SPARE)))[0]
+    image = _gram_times(texts, weights, basis)
+    # Nystroem's estimate: one product with random directions gives the leading singular directions.
+    # The small shift keeps the factor positive definite; it is taken off the squares again.
+    shift = 1e-9 * max(np.linalg.norm(image), 1e-9)
+    image += shift * basis
+    middle = basis.T @ image
+    factor = np.linalg.cholesky((middle + middle.T) / 2)
+    leading, strength, _ = np.linalg.svd(np.linalg.solve(factor, image.T).T, full_matrices=False)
+    leading, strength = leading[:, :LATENT], np.sqrt(np.maximum(strength[:LATENT] ** 2 - shift, 1e-9))
     kept = random.normal(size=(FEATURES, DIRECTIONS))
     kept -= leading @ ((1 - strength[-1] / strength)[:, None] * (leading.T @ kept))
     return np.vstack((weights[:, None] * kept, np.zeros((1, DIRECTIONS)))).astype(np.float32)
