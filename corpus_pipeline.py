@@ -33,9 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier line; those that were nothing else are dropped."""
-    cleaned = remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.where("text is null or trim(text) <> ''")
+    """Documents without lines that repeat an earlier line; those that held nothing else are dropped.
+
+    Texts that are null or had no words before stay as they are.
+    """
+    worded = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    cleaned = remove_repeated_lines(docs.withColumn("_had_words", worded)).where(~F.col("_had_words") | worded)
+    return cleaned.drop("_had_words").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
