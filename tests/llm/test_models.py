@@ -183,3 +183,12 @@ def test_pipeline_keeps_the_columns_of_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:2]:
         kept = stage(spark, docs, folder)
         assert kept.dtypes == docs.dtypes and 0.8 * docs.count() < kept.count() <= docs.count()
+
+
+def test_line_stage_drops_only_texts_that_it_emptied(spark):
+    line = "the same line of seven plain words"
+    texts = [line, line, f"{line}\nand words of its own", "", "\n\n", None]
+    docs = spark.createDataFrame([(k, t, None, None, 0) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {0: line, 2: "and words of its own", 3: "", 4: "\n\n", 5: None}
