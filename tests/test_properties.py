@@ -8,6 +8,7 @@ each key's events in (ts, seq) order, as the rules are stated.
 from __future__ import annotations
 
 import itertools
+import random
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tidemark.operators.sequence import first_later, flush_groups, max_before, next_row, runs
+from tidemark.operators.windows import sum_panes_to_windows
 from tidemark.plans import logins
 
 KINDS = st.sampled_from(["fail", "fail", "fail", "success", "FAIL", None])
@@ -145,3 +147,19 @@ def test_max_before_two_level_carry(spark, events):
         for s, t in sorted((s, t) for t, s, _ in evs):
             assert got[s] == best
             best = t if best is None else max(best, t)
+
+
+def test_window_sums_are_right_and_spread_over_tasks(spark):
+    """Each window holds the sum of its panes, also across blocks; many windows a pane mean more tasks, not larger ones."""
+    rng = random.Random(8)
+    panes = sorted({(rng.randint(-300, 300), rng.choice(["a", "b", None])) for _ in range(200)}, key=str)
+    rows = [(pane, key, rng.randint(-2, 9)) for pane, key in panes]
+    expected = {}
+    for pane, key, value in rows:
+        for end in range(pane + 1, pane + 121):
+            expected[end * 5, key] = expected.get((end * 5, key), 0) + value
+    df = spark.createDataFrame(rows, "_pane long, key string, n long")
+    sums = sum_panes_to_windows(df, ["key"], "n", 120, 5, "total")
+    got = {(r[0], r[1]): r[2] for r in sums.select(F.unix_seconds("window_end"), "key", "total").collect()}
+    assert got == expected
+    assert sums.rdd.getNumPartitions() == 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import MICROS, floor_div, micros_of, seconds
 
 
+# Values that reach more windows than this are dealt out to so many times more tasks.
+WINDOWS_PER_TASK_SHARE = 30
+# The keys of a window are dealt out to this many tasks.
+KEY_GROUPS = 16
+
+
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -90,22 +96,48 @@ def sum_panes_to_windows(
     """Sum per-pane values into the sliding windows that contain each pane.
 
     A window ending at pane boundary ``e`` holds panes ``e - n .. e - 1``, so
-    pane ``p`` contributes to the windows ending at ``p + 1 .. p + n``. Window
-    ends are grouped in blocks of a day (or of one window, if that is longer).
-    Each pane value is copied to the one or two blocks it reaches and shuffled
-    by (block, key); only then, inside the task, does it fan out to the windows,
-    so the fan-out itself is never shuffled and no task gets a key's whole history.
+    pane ``p`` contributes to the windows ending at ``p + 1 .. p + n``.
     """
-    block = max(86_400 // slide_s, panes_per_window)
-    first, last = F.col(pane) + 1, F.col(pane) + panes_per_window
-    reached = panes.select(
-        F.explode(F.sequence(floor_div(first, block), floor_div(last, block))).alias("_block"), pane, *keys, value
-    ).repartition("_block", *keys)
-    ends = F.sequence(F.greatest(first, F.col("_block") * block), F.least(last, F.col("_block") * block + block - 1))
-    fanned = reached.select("_block", F.explode(ends).alias("_end"), *keys, value)
-    return fanned.groupBy("_block", "_end", *keys).agg(F.sum(value).alias(out)).select(
-        F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias(window_end), *keys, out
+    spans = panes.select((F.col(pane) + 1).alias("_first"), (F.col(pane) + panes_per_window).alias("_last"), *keys, value)
+    return sum_spans_to_windows(spans, keys, value, panes_per_window, slide_s, out, window_end)
+
+
+def sum_spans_to_windows(
+    spans: DataFrame, keys: Sequence[str], value: str, panes_per_window: int, slide_s: int, out: str, window_end: str = "window_end"
+) -> DataFrame:
+    """Sum whole numbers that each count in the windows ending at ``_first .. _last``, in units of the slide.
+
+    Window ends are grouped in blocks of two window lengths, and values are
+    shuffled by (block, group of keys). So no task gets a key's whole history,
+    and a ranking that follows gets each window from a fixed number of tasks.
+    There each value is added where its windows start and taken off behind
+    them. The running sum over these changes, in order, holds for all windows up
+    to the next change. So a task keeps two rows per value, and neither shuffles
+    nor hashes the windows. Its output is many times its input, so the number of
+    tasks isn't left to the size of the shuffled rows.
+    """
+    block = 2 * panes_per_window
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)) if keys else F.lit(0)
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")) * -(-panes_per_window // WINDOWS_PER_TASK_SHARE)
+    reached = spans.select(
+        F.explode(F.sequence(floor_div(F.col("_first"), block), floor_div(F.col("_last"), block))).alias("_block"),
+        group.alias("_group"), "_first", "_last", *keys, value,
+    ).repartition(tasks, "_block", "_group")
+    starts = F.greatest(F.col("_first"), F.col("_block") * block)
+    stops = F.least(F.col("_last") + 1, (F.col("_block") + 1) * block)
+    changes = F.array(
+        F.struct(starts.alias("at"), F.col(value).alias("by"), F.lit(1).alias("open")),
+        F.struct(stops.alias("at"), (-F.col(value)).alias("by"), F.lit(-1).alias("open")),
+    )
+    changed = reached.select("_block", "_group", *keys, F.explode(changes).alias("_change")).select("_block", "_group", *keys, "_change.*")
+    in_order = Window.partitionBy("_block", "_group", *keys).orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = changed.select(
+        *keys, "at", F.lead("at").over(in_order).alias("_next"), F.sum("by").over(so_far).alias(out), F.sum("open").over(so_far).alias("_open")
     )
+    # Of several changes at one end, only the last has a complete sum, and only that is followed by a later one.
+    ends = sums.where("_open > 0 and _next > at").select(F.explode(F.sequence("at", F.col("_next") - 1)).alias("_end"), *keys, out)
+    return ends.select(F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias(window_end), *keys, out)
 
 
 def tumbling_counts(

@@ -17,7 +17,7 @@ from tidemark.functions.parse import parse_behavior
 from tidemark.functions.report import HOT_ITEMS_LAYOUT, render_reports
 from tidemark.functions.time import MICROS, floor_div, floor_time, micros_of, seconds, utc_date
 from tidemark.operators.sequence import max_before
-from tidemark.operators.windows import pane_index, sliding_counts, top_n, tumbling_counts
+from tidemark.operators.windows import pane_index, sliding_counts, sum_spans_to_windows, top_n, tumbling_counts
 from tidemark.session import write_intermediate
 from tidemark.sources.tables import read_table
 
@@ -333,9 +333,6 @@ def hot_items_as_arrived(spark: SparkSession, data_dir: str, n: int = 3) -> Data
     lo = F.when(F.col("_open").isNull(), F.col("_pane") + 1).otherwise(F.greatest(F.col("_pane") + 1, F.col("_open")))
     hi = F.col("_pane") + per
     # Views of an item that reach the same windows are counted before they fan out.
-    spans = rows.where(lo <= hi).groupBy("item_id", lo.alias("_lo"), hi.alias("_hi")).agg(F.count(F.lit(1)).alias("_n"))
-    ends = spans.select("item_id", F.explode(F.sequence("_lo", "_hi")).alias("_end"), "_n")
-    counts = ends.groupBy("_end", "item_id").agg(F.sum("_n").alias("cnt")).select(
-        F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias("window_end"), "item_id", "cnt"
-    )
+    spans = rows.where(lo <= hi).groupBy("item_id", lo.alias("_first"), hi.alias("_last")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sum_spans_to_windows(spans, ["item_id"], "_n", per, slide_s, "cnt")
     return top_n(counts, "window_end", _rank_order("cnt", "item_id"), n).select("window_end", "rank", "item_id", "cnt")
