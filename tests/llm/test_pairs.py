@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import made_up_texts
+from tidemark.llm import line_dedup
 from tidemark.llm.components import connected_components
 from tidemark.llm.embedding_join import cosine_components
 from tidemark.llm.license_scan import license_statements
@@ -83,6 +85,28 @@ def test_short_lines_that_repeat_are_removed(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "Second text.\n\nAll rights", 3: ""}
 
 
+def test_long_lines_that_share_one_phrase_are_not_compared(spark, monkeypatch):
+    """Only the near copy is, so the work doesn't grow with the square of the lines that hold a phrase."""
+    rng = random.Random(3)
+    lines = [[f"w{rng.randrange(10**6)}" for _ in range(250)] for _ in range(60)]
+    for words in lines:
+        at = rng.randrange(225)
+        words[at : at + 24] = [f"phrase{k}" for k in range(24)]
+    lines.append([*lines[7][:-3], "with", "another", "end"])
+    compared, match = [], line_dedup._matched
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return match(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_matched", counted)
+    # As in a large corpus, where the phrase is no more frequent than what shares its bucket.
+    monkeypatch.setattr(line_dedup, "_rarity", lambda lines: [1] * line_dedup.BUCKETS)
+    got = remove_repeated_lines(spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(lines)], "doc_id long, text string"))
+    assert [r["doc_id"] for r in got.where("text = ''").collect()] == [60]
+    assert sum(compared) == 1
+
+
 def test_repeated_passage_goes_from_later_documents_only(spark):
     passage = " ".join(f"The {n} sentence of this passage has seven words." for n in ("first", "second", "third", "fourth", "fifth", "sixth"))
     rows = [(1, "Before it. " + passage + " After it."), (2, None), (3, "Another start. " + passage + " Another end."), (4, "Nothing repeated here."), (5, "")]

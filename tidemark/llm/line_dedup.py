@@ -25,6 +25,9 @@ BUCKETS = 1 << 14
 BROADCAST_LINES = 200_000
 # Lines to compare are picked by a broadcast of their keys up to this many (16 MB); beyond, by a shuffle.
 BROADCAST_KEYS = 1_000_000
+PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
+# Lines of more tokens have four times as many parity bits, since more of their tokens may differ.
+LONG_LINE = 64
 SPACES = "\t\r\x0b\x0c"
 
 
@@ -37,7 +40,8 @@ def _lines(texts: DataFrame) -> DataFrame:
 
     A shingle's hash is built from its words' hashes in three steps: of pairs, of
     fours and of fives. Each step reads two arrays
-    side by side, which is cheaper than five look-ups for every shingle.
+    side by side, which is cheaper than five look-ups for every shingle. Tokens
+    are only compared between two lines at a time, for which 32 bits are enough.
     """
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     plain = F.lower("line")
@@ -49,18 +53,36 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
     twos = ones.select("*", F.zip_with("ones", F.slice("ones", 2, F.size("ones")), _joined).alias("twos"))
     fours = twos.select("*", F.zip_with("twos", F.slice("twos", 3, F.size("twos")), _joined).alias("fours"))
-    fives = F.slice(F.zip_with("fours", F.slice("ones", WIDTH, F.col("n")), _joined), 1, F.col("n"))
+    fives = F.slice(F.zip_with("fours", F.slice("ones", WIDTH, F.col("n")), lambda four, one: F.hash(four, one)), 1, F.col("n"))
     key = F.when(F.size("ones") > 0, F.xxhash64("ones"))
     return fours.select("id", "line_no", key.alias("key"), F.when(F.col("n") > 0, F.array_distinct(fives)).alias("tokens"))
 
 
-def _parity() -> F.Column:
-    """For each of 64 token buckets, whether the line has an odd number of tokens in it.
+def _parity() -> list[F.Column]:
+    """For each of 64 token buckets, or 256 for a long line, whether the line has an odd number of tokens in it.
 
     Every bit in which two lines differ takes a token that only one of them has.
+    A long line's four columns combined by exclusive or are its 64 buckets.
     """
-    one = F.lit(1).cast("long")
-    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(t, F.lit(64)).cast("int"))))
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    is_long = F.size("tokens") > LONG_LINE
+
+    def flip(bits: F.Column, token: F.Column) -> F.Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(F.lit(63))))
+
+    def bits_of(quarter: int) -> F.Column:
+        return F.aggregate(F.filter("tokens", lambda t: t.bitwiseAND(F.lit(192)) == quarter * 64), zero, flip)
+
+    short = [F.aggregate("tokens", zero, flip), zero, zero, zero]
+    return [F.when(is_long, bits_of(k)).otherwise(short[k]).alias(name) for k, name in enumerate(PARITY)]
+
+
+def _least_difference() -> F.Column:
+    """How many tokens at least are in only one of the lines x and y, by their parity bits."""
+    differ = [F.col(f"x_{name}").bitwiseXOR(F.col(f"y_{name}")) for name in PARITY]
+    apart = sum((F.bit_count(bits) for bits in differ[1:]), F.bit_count(differ[0]))
+    together = F.bit_count(differ[0].bitwiseXOR(differ[1]).bitwiseXOR(differ[2]).bitwiseXOR(differ[3]))
+    return F.when((F.col("x_n") > LONG_LINE) == (F.col("y_n") > LONG_LINE), apart).otherwise(together)
 
 
 def _rarity(lines: DataFrame) -> list[int]:
@@ -81,7 +103,7 @@ def _may_match() -> F.Column:
     most = F.least("x_place", "y_place") + 1 + F.least(F.col("x_n") - F.col("x_place"), F.col("y_n") - F.col("y_place")) - 1
     return (F.least("x_n", "y_n") * 100 >= F.greatest("x_n", "y_n") * PERCENT) & (
         most * (100 + PERCENT) >= (F.col("x_n") + F.col("y_n")) * PERCENT
-    ) & (F.bit_count(F.col("x_parity").bitwiseXOR(F.col("y_parity"))) * (100 + PERCENT) <= (F.col("x_n") + F.col("y_n")) * (100 - PERCENT))
+    ) & (_least_difference() * (100 + PERCENT) <= (F.col("x_n") + F.col("y_n")) * (100 - PERCENT))
 
 
 def _matched(pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -101,12 +123,14 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     every = scratch.write(_lines(texts)).where("key is not null")
     lines = every.where("tokens is not null")
-    firsts = every.select("id", "line_no", "key", _parity().alias("parity")).groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("parity").alias("parity"))
+    firsts = every.select("id", "line_no", "key", *_parity()).groupBy("key").agg(
+        F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.first(name).alias(name) for name in PARITY]
+    )
     firsts = scratch.write(firsts)
 
     classes = F.split(F.lit(",".join(map(str, _rarity(lines)))), ",").cast("array<long>")
-    # A token's frequency class goes into its top bits, so that sorting puts the rarest first.
-    ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(classes, F.pmod(t, F.lit(BUCKETS)).cast("int")), 56) + F.shiftrightunsigned(t, 8))
+    # A token's frequency class goes above its own 32 bits, so that sorting puts the rarest first.
+    ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(classes, F.pmod(t, F.lit(BUCKETS)).cast("int")), 32) + t)
     size = F.size("tokens")
     rarest = F.slice(F.sort_array(ranked), 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)
     prefixes = lines.select("key", size.alias("n"), F.posexplode(rarest).alias("place", "token"))
@@ -116,9 +140,9 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     shared = prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("n").alias("n"), F.max("place").alias("place"))
     shared = shared.where("low < high and n >= 0 and place >= 0")
     buckets = prefixes.join(shared.select("token").hint("shuffle_hash"), "token").distinct()
-    buckets = scratch.write(buckets.join(firsts.select("key", "first", "parity"), "key"))
+    buckets = scratch.write(buckets.join(firsts.select("key", "first", *PARITY), "key"))
 
-    earliest = buckets.groupBy("token").agg(F.min(F.struct("first", "key", "n", "place", "parity")).alias("e")).select("token", "e.*")
+    earliest = buckets.groupBy("token").agg(F.min(F.struct("first", "key", "n", "place", *PARITY)).alias("e")).select("token", "e.*")
     pairs = _side(buckets, "y").join(_side(earliest, "x"), F.col("x_token") == F.col("y_token"))
     pairs = pairs.where("x_key <> y_key").where(_may_match()).select("x_key", "y_key").distinct()
     removed = scratch.write(_matched(pairs, lines, scratch))
