@@ -16,6 +16,7 @@ from tidemark.llm.decontamination import FEATURES, LETTERS, ROW, _features, _gra
 from tidemark.llm.importance import kth_highest, resample
 from tidemark.llm.packing import closest_fill, fill_sequences, pack_documents, tokenizer_path
 from tidemark.llm.sharding import balanced_shards
+from tidemark.llm.tables import map_arrow
 from tidemark.llm.toxicity import toxicity_scores
 from tidemark.llm.words import find_words
 
@@ -36,6 +37,18 @@ def test_packed_pieces_put_together_give_every_document(docs):
     assert sum(n < 2048 for n in sequences.values()) <= 1 and max(sequences.values()) <= 2048
 
 
+def test_python_workers_keep_no_tokenizer_for_other_work(spark, docs):
+    pack_documents(docs, tokenizer_path()).count()
+
+    def tokenizers_held(batch):
+        import gc
+
+        yield {"held": [sum(isinstance(x, list) and len(x) == 3 and isinstance(x[0], Tokenizer) for x in gc.get_objects())]}
+
+    held = map_arrow(spark.range(64).repartition(8), tokenizers_held, "held long")
+    assert [r["held"] for r in held.collect()] == [0] * 8
+
+
 def test_closest_fill_equals_all_subsets():
     rng = random.Random(3)
     for _ in range(60):

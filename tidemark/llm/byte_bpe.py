@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_arrow, read_corpus
+from tidemark.llm.tables import map_arrow, read_corpus, worker_cache
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces in each of the two generations whose ids a Python worker remembers, and the longest piece kept.
@@ -154,18 +154,16 @@ class PieceIds:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
 
 
-_workers: dict[str, tuple[PieceIds, pa.Array]] = {}
-
-
 def _load(rank_file: str) -> tuple[PieceIds, pa.Array]:
-    """The file's piece ids and its tokens in order of their ids, loaded once in a Python worker."""
-    if rank_file not in _workers:
+    """The file's piece ids and its tokens in order of their ids, loaded once for the tasks of a Python worker."""
+    workers = worker_cache(__name__)
+    if rank_file not in workers:
         ranks = read_ranks(rank_file)
         tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        _workers[rank_file] = PieceIds(ranks), pa.array(tokens, pa.large_binary())
-    return _workers[rank_file]
+        workers[rank_file] = PieceIds(ranks), pa.array(tokens, pa.large_binary())
+    return workers[rank_file]
 
 
 def _encode(rank_file: str):

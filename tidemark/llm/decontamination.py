@@ -101,8 +101,10 @@ def _gram_times(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.
                 for k in range(width):
                     projected = np.add.reduceat(weighted[k].take(features), steps) / squares
                     total[k] += np.bincount(features, np.repeat(projected, lengths), FEATURES)
-        slabs = np.ascontiguousarray((total * weights).T).reshape(-1, SLAB * width)
-        yield pa.RecordBatch.from_pydict({"slab": np.arange(len(slabs)), "part": [s.tobytes() for s in slabs]})
+        # Slab by slab, so that a task holds its part only once.
+        for slab in range(FEATURES // SLAB):
+            own = slice(slab * SLAB, (slab + 1) * SLAB)
+            yield pa.RecordBatch.from_pydict({"slab": [slab], "part": [(total[:, own] * weights[own]).T.tobytes()]})
 
     def add(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(p, float) for p in table["part"].to_pylist()]

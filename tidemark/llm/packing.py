@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import Scratch, map_arrow, read_corpus
+from tidemark.llm.tables import Scratch, map_arrow, read_corpus, worker_cache
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -28,8 +28,6 @@ GROUP_RESTS = 20_000
 # White-space-separated pieces in each of the two generations whose ids a Python worker remembers.
 KNOWN_PIECES = 250_000
 
-_tokenizers: dict[str, list] = {}
-
 
 def _token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
     """Token ids of each text as little-endian 16-bit integers.
@@ -37,16 +35,17 @@ def _token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
     The tokenizer never joins text across white space, so the ids of pieces
     between white space can be kept and put together.
     """
-    if tokenizer_file not in _tokenizers:
+    tokenizers = worker_cache(__name__)
+    if tokenizer_file not in tokenizers:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers[tokenizer_file] = [Tokenizer.from_file(tokenizer_file), {}, {}]
-    tokenizer, known, before = _tokenizers[tokenizer_file]
+        tokenizers[tokenizer_file] = [Tokenizer.from_file(tokenizer_file), {}, {}]
+    tokenizer, known, before = tokenizers[tokenizer_file]
     if len(known) > KNOWN_PIECES:
         # Pieces still in use come back from the generation before; the others are forgotten.
         known, before = {}, known
-        _tokenizers[tokenizer_file][1:] = known, before
+        tokenizers[tokenizer_file][1:] = known, before
     pieces = [text.encode("utf-8", "replace").split() for text in texts]
     new = []
     for piece in {p for line in pieces for p in line if p not in known}:
