@@ -67,9 +67,16 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages applied to ``documents``; the packed sequences."""
+    """All stages applied to ``documents``; the packed sequences.
+
+    A stage's table is deleted when the next stage has written its own.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with Scratch(spark, name.replace(" ", "-")) as scratch:
-            docs = scratch.write(stage(spark, docs, sf_dir), keep=True)
+    last = len(STAGES) - 1
+    previous = Scratch(spark, "documents")
+    for k, (name, stage) in enumerate(STAGES):
+        scratch = Scratch(spark, name.replace(" ", "-"))
+        with previous:
+            docs = scratch.write(stage(spark, docs, sf_dir), keep=k == last)
+        previous = scratch
     return docs
